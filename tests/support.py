@@ -30,12 +30,12 @@ def _norm_value(v, digits: int):
         if math.isnan(v):
             return "NaN"
         return round(v, digits)
+    if hasattr(v, "asDict"):
+        return _norm_value(v.asDict(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x, digits) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm_value(x, digits) for x in v)
+        return tuple(sorted(((k, _norm_value(x, digits)) for k, x in v.items()), key=repr))
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         return _norm_value(v.item(), digits)
     return v
