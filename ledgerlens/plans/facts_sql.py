@@ -80,9 +80,16 @@ _TYPO = {
 }
 
 
+def char_units(v: str) -> str:
+    """DuckDB's levenshtein counts bytes; with ASCII-only reference names,
+    replacing each non-ASCII character by one placeholder byte gives the
+    character distance."""
+    return f"regexp_replace({v}, '[^\\x00-\\x7F]', chr(1), 'g')"
+
+
 def _typo(x: str, refs: list[str]) -> str:
     v = _norm(x)
-    near = " OR ".join(f"levenshtein({v}, {_lit(r)}) <= 2" for r in refs)
+    near = " OR ".join(f"levenshtein({char_units(v)}, {_lit(r)}) <= 2" for r in refs)
     return f"({v} <> '' AND {v} NOT IN {_list(refs)} AND ({near}))"
 
 
@@ -100,6 +107,8 @@ def _prefix(d: str) -> str:
 
 _SINGLE_PREFIX = {p: cs[0] for p, cs in D.PHONE_PREFIX_COUNTRIES.items() if len(cs) == 1}
 
+_PARSED = ["quantity", "unit_price", "discount_percent", "tax_rate", "loyalty_points", "rating", "total_amount",
+           "order_date", "is_returning_customer"]
 _NUMS = ["quantity", "unit_price", "discount_percent", "tax_rate", "loyalty_points", "rating", "total_amount"]
 _TEXTS = [
     "customer_id", "customer_name", "email", "phone", "country", "city", "postal_code", "department",
@@ -194,6 +203,7 @@ loaded AS (
   WHERE up.loaded
 ),
 typed AS (SELECT {typed_cols} FROM loaded),
+typed_raw AS (SELECT {typed_cols}, {', '.join(f"loaded.{c} AS raw_{c}" for c in _PARSED)} FROM loaded),
 lcpairs AS (
   SELECT cik, ck, count(*) AS cnt FROM (
     SELECT {_country_key('country')} AS ck, strip_accents({_norm('city')}) AS cik FROM txn_feed
