@@ -117,8 +117,16 @@ _TEXTS = [
 ]
 
 
-def facts_cte(run_ts: str = "2025-01-31 00:00:00") -> str:
-    """WITH-list defining loaded, typed, flagged and facts."""
+def facts_cte(run_ts: str = "2025-01-31 00:00:00", per_upload: bool = False) -> str:
+    """WITH-list defining loaded, typed, flagged and facts.
+
+    With `per_upload`, duplicates and the learned city map are evaluated
+    within each upload, as a load of that file alone sees them.
+    """
+    dup_part = "tenant_id, upload_id, idk" if per_upload else "tenant_id, idk"
+    learn_src = "loaded" if per_upload else "txn_feed"
+    learn_key = "upload_id, " if per_upload else ""
+    learn_join = "lc.city_key = c.cik AND lc.upload_id = c.upload_id" if per_upload else "lc.city_key = c.cik"
     t = {c: trim_ws(c) for c in _TEXTS}
     t["category"] = f"lower({t['category']})"
     n = {c: _num(c) for c in _NUMS}
@@ -205,13 +213,13 @@ loaded AS (
 typed AS (SELECT {typed_cols} FROM loaded),
 typed_raw AS (SELECT {typed_cols}, {', '.join(f"loaded.{c} AS raw_{c}" for c in _PARSED)} FROM loaded),
 lcpairs AS (
-  SELECT cik, ck, count(*) AS cnt FROM (
-    SELECT {_country_key('country')} AS ck, strip_accents({_norm('city')}) AS cik FROM txn_feed
-  ) WHERE ck <> '' AND cik <> '' GROUP BY cik, ck
+  SELECT {learn_key}cik, ck, count(*) AS cnt FROM (
+    SELECT {learn_key}{_country_key('country')} AS ck, strip_accents({_norm('city')}) AS cik FROM {learn_src}
+  ) WHERE ck <> '' AND cik <> '' GROUP BY ALL
 ),
 learned AS (
-  SELECT cik AS city_key, arg_max(ck, cnt) AS country_key, sum(cnt) AS rows, max(cnt) / sum(cnt) AS share
-  FROM lcpairs GROUP BY cik
+  SELECT {learn_key}cik AS city_key, arg_max(ck, cnt) AS country_key, sum(cnt) AS rows, max(cnt) / sum(cnt) AS share
+  FROM lcpairs GROUP BY {learn_key}cik
   HAVING sum(cnt) >= {D.LEARNED_CITY_MIN_ROWS} AND max(cnt) * 10 >= sum(cnt) * 9
      AND cik NOT IN {_list(D.CITY_TO_COUNTRY)}
 ),
@@ -239,14 +247,14 @@ keyed AS (
   FROM loaded l
 ),
 counted AS (
-  SELECT k.*, count(*) OVER (PARTITION BY tenant_id, idk) AS idn,
+  SELECT k.*, count(*) OVER (PARTITION BY {dup_part}) AS idn,
     EXISTS (SELECT 1 FROM stored s WHERE s.tenant_id = k.tenant_id AND s.idk = k.idk) AS stored
   FROM keyed k
 ),
 flagged AS (
   SELECT c.*,
     {flag_cols}
-  FROM counted c LEFT JOIN learned lc ON lc.city_key = c.cik
+  FROM counted c LEFT JOIN learned lc ON {learn_join}
 ),
 listed AS (
   SELECT *, {issues} AS issues, {sev} AS severity FROM flagged

@@ -82,8 +82,9 @@ def integrity_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.integrity_ratios(LoadContext(spark, data_dir).typed)
 
 
-def _findings(ctx: LoadContext) -> DataFrame:
-    typed = ctx.typed
+def findings_frame(ctx: LoadContext, typed: DataFrame | None = None) -> DataFrame:
+    """Findings of every loaded upload's quality report (message texts are informative)."""
+    typed = ctx.typed if typed is None else typed
     missing = Q.missing_counts(typed)
     failures = Q.parse_failures(_typed_with_raw(ctx))
     dups = Q.duplicate_summary(ctx.loaded)
@@ -122,13 +123,17 @@ def _findings(ctx: LoadContext) -> DataFrame:
 
 def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load run, the findings list of its quality report."""
-    return _findings(LoadContext(spark, data_dir))
+    return findings_frame(LoadContext(spark, data_dir))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary record per load run."""
-    ctx = LoadContext(spark, data_dir)
-    typed = ctx.typed
+    return summary_frame(LoadContext(spark, data_dir))
+
+
+def summary_frame(ctx: LoadContext, typed: DataFrame | None = None) -> DataFrame:
+    """The counters of every loaded upload's quality report, one row per upload."""
+    typed = ctx.typed if typed is None else typed
     missing = Q.missing_counts(typed)
     per_missing = missing.groupBy("upload_id").agg(
         F.count_if(F.col("ratio") > 0).alias("missing_columns"),
