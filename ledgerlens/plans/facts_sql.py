@@ -294,3 +294,29 @@ SELECT f.upload_id, f.line_no, f.tenant_id, f.customer_id,
        ELSE own.cands[CAST(('0x' || substr(sha256({trim_ws('f.customer_id')}), 1, 8)) AS BIGINT) % len(own.cands) + 1] END AS BIGINT)
     AS owner_user_id
 FROM txn_feed f LEFT JOIN up USING (upload_id) LEFT JOIN own ON own.tenant_id = f.tenant_id"""
+
+FALLBACK_IDS_SQL = FACTS_CTE + f"""
+SELECT upload_id, line_no, {FINGERPRINT} AS transaction_id FROM txn_feed
+WHERE upload_id IN (SELECT upload_id FROM idstat WHERE all_ids_null)"""
+
+_ALIAS_CASES = " ".join(
+    f"WHEN {_lit(a)} THEN {_lit(c)}" for c, aliases in D.HEADER_ALIASES.items() for a in aliases
+)
+
+HEADER_MAPPING_ALIAS_SQL = f"""WITH n AS (
+  SELECT upload_id, position, header,
+    CASE regexp_replace(lower({trim_ws('header')}), '[ .\\-]', '_', 'g') {_ALIAS_CASES} END AS canon
+  FROM upload_headers
+),
+m AS (
+  SELECT upload_id, position, header,
+    CASE WHEN canon IS NOT NULL AND row_number() OVER (PARTITION BY upload_id, canon ORDER BY position) = 1
+         THEN canon END AS mapped_to
+  FROM n
+),
+miss AS (
+  SELECT upload_id, list_sort(list_filter([{_FEED_LIST}], lambda c: NOT list_contains(list(mapped_to), c))) AS missing_required
+  FROM m GROUP BY upload_id
+)
+SELECT m.upload_id, m.position, m.header, m.mapped_to, x.missing_required, len(x.missing_required) = 0 AS upload_ok
+FROM m JOIN miss x USING (upload_id)"""

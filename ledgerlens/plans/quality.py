@@ -101,9 +101,9 @@ def findings_frame(ctx: LoadContext, typed: DataFrame | None = None) -> DataFram
 
     parts = [
         row(missing, "missing_ratio", F.col("column_name"), Q.severity_for_missing(F.col("ratio")), F.col("ratio"),
-            F.format_string("%s missing in %.2f%% of rows", F.col("column_name"), F.col("ratio") * 100)),
+            F.format_string("%s: share of missing values", F.col("column_name"))),
         row(failures.filter(F.col("failures") > 0), "parse_failure", F.col("column_name"), F.lit("warn"),
-            F.col("failures"), F.format_string("%d values of %s could not be parsed", F.col("failures"), F.col("column_name"))),
+            F.col("failures"), F.format_string("%s: %d values could not be parsed", F.col("column_name"), F.col("failures"))),
         row(dups.filter(F.col("duplicates") > 0), "duplicates", F.lit("transaction_id"), F.lit("warn"),
             F.col("duplicates"), F.format_string("%d rows repeat a transaction id", F.col("duplicates"))),
         row(cats.filter(F.col("count") > 0), "category_normalization", F.lit("category"), F.lit("info"),
@@ -111,7 +111,7 @@ def findings_frame(ctx: LoadContext, typed: DataFrame | None = None) -> DataFram
         row(missing.filter(F.col("ratio") >= D.NULL_HEAVY_THRESHOLD), "null_heavy", F.col("column_name"),
             F.lit("warn"), F.col("ratio"), F.format_string("%s is almost always empty", F.col("column_name"))),
         row(temporal.filter("flagged"), "temporal_uniformity", F.lit(None), F.lit("info"), F.col("top_share"),
-            F.format_string("order dates look uniform (top share %.4f)", F.col("top_share"))),
+            F.lit("order dates are uniform or all at midnight")),
         row(upload_tenant.join(outliers, "tenant_id"), "outliers", F.col("column_name"), F.lit("info"),
             F.col("outliers"), F.format_string("%d outliers in %s", F.col("outliers"), F.col("column_name"))),
     ]

@@ -129,16 +129,22 @@ SELECT column_name, ratio, "limit",
   CASE WHEN "limit" < 0.95 THEN ratio <= "limit" ELSE ratio < "limit" END AS passed
 FROM r"""
 
-QUALITY_FINDINGS_KEYS_SQL = FACTS_CTE + _MISSING + _FAIL.replace(",\nfails", "\n, fails") + _DUPS + _CATS + _TEMPORAL + _IQR + """
+QUALITY_FINDINGS_SQL = FACTS_CTE + _MISSING + _FAIL.replace(",\nfails", "\n, fails") + _DUPS + _CATS + _TEMPORAL + _IQR + """
 SELECT upload_id, 'missing_ratio' AS check_name, column_name,
-  CASE WHEN ratio >= 0.2 THEN 'error' WHEN ratio >= 0.05 THEN 'warn' ELSE 'info' END AS severity, ratio AS metric
+  CASE WHEN ratio >= 0.2 THEN 'error' WHEN ratio >= 0.05 THEN 'warn' ELSE 'info' END AS severity, ratio AS metric,
+  column_name || ': share of missing values' AS message
 FROM missing
-UNION ALL SELECT upload_id, 'parse_failure', column_name, 'warn', failures FROM fails WHERE failures > 0
-UNION ALL SELECT upload_id, 'duplicates', 'transaction_id', 'warn', duplicates FROM dups WHERE duplicates > 0
-UNION ALL SELECT upload_id, 'category_normalization', 'category', 'info', count FROM cats WHERE count > 0
-UNION ALL SELECT upload_id, 'null_heavy', column_name, 'warn', ratio FROM missing WHERE ratio >= 0.95
-UNION ALL SELECT upload_id, 'temporal_uniformity', NULL, 'info', top_share FROM temporal WHERE flagged
-UNION ALL SELECT u.upload_id, 'outliers', i.column_name, 'info', i.outliers
+UNION ALL SELECT upload_id, 'parse_failure', column_name, 'warn', failures,
+  column_name || ': ' || failures || ' values could not be parsed' FROM fails WHERE failures > 0
+UNION ALL SELECT upload_id, 'duplicates', 'transaction_id', 'warn', duplicates,
+  duplicates || ' rows repeat a transaction id' FROM dups WHERE duplicates > 0
+UNION ALL SELECT upload_id, 'category_normalization', 'category', 'info', count,
+  count || ' category values needed lower-casing' FROM cats WHERE count > 0
+UNION ALL SELECT upload_id, 'null_heavy', column_name, 'warn', ratio, column_name || ' is almost always empty'
+  FROM missing WHERE ratio >= 0.95
+UNION ALL SELECT upload_id, 'temporal_uniformity', NULL, 'info', top_share, 'order dates are uniform or all at midnight'
+  FROM temporal WHERE flagged
+UNION ALL SELECT u.upload_id, 'outliers', i.column_name, 'info', i.outliers, i.outliers || ' outliers in ' || i.column_name
   FROM (SELECT DISTINCT upload_id, tenant_id FROM typed) u JOIN iqr i USING (tenant_id)"""
 
 QUALITY_SUMMARY_SQL = FACTS_CTE + _MISSING + _FAIL.replace(",\nfails", "\n, fails") + _DUPS + _CATS + _TEMPORAL + """

@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.sizing import checked_broadcast
@@ -42,6 +43,13 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def read_or_empty(self, name: str, schema) -> DataFrame:
+        """The table, or an empty frame of `schema` while no rows were ever written."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
     # ------------------------------------------------------------ writers
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
