@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -154,9 +155,11 @@ def page_state(facts: DataFrame, q: AdHocQuery) -> DataFrame:
     """Rows returned, whether more exist after the page, and the number of groups.
 
     Only offset+limit+1 groups are kept in order (a top-k), which is the
-    next-page test; the group count is a separate count of the same groups.
+    next-page test; the group count is a separate count of the same groups,
+    which are kept (they are aggregates, far smaller than the rows) so the
+    rows are read once.
     """
-    g = grouped(facts, q)
+    g = grouped(facts, q).persist(StorageLevel.MEMORY_AND_DISK)
     end = q.page_offset + q.page_limit
     top = g.orderBy(*ordering(q)).limit(end + 1)
     w = Window.orderBy(*ordering(q))

@@ -51,28 +51,56 @@ def zero_kpis(df: DataFrame) -> DataFrame:
     return df.fillna({"revenue": 0.0, "orders": 0, "avg_order_value": 0.0, "unique_customers": 0})
 
 
+def _scoped_kpis(rolled: DataFrame, scopes: dict[str, Column], keys: Sequence[str]) -> DataFrame:
+    """KPIs of several row scopes from one customer rollup, one output row per scope.
+
+    `rolled` has one row per (keys, user_id, flag columns); each scope is a
+    predicate on the flags. Two linear aggregations and an explode: no
+    self-join, so the input is computed once.
+    """
+    keys = list(keys)
+    per_user = rolled.groupBy(*keys, "user_id").agg(*[
+        agg.alias(f"{name}__{part}")
+        for name, cond in scopes.items()
+        for part, agg in (
+            ("s", F.sum(F.when(cond, F.col("_s")))),
+            ("n", F.sum(F.when(cond, F.col("_n")))),
+            ("na", F.sum(F.when(cond, F.col("_na")))),
+        )
+    ])
+    per_key = per_user.groupBy(*keys).agg(*[
+        agg.alias(f"{name}__{part}")
+        for name in scopes
+        for part, agg in (
+            ("s", F.sum(f"{name}__s")),
+            ("n", F.sum(f"{name}__n")),
+            ("na", F.sum(f"{name}__na")),
+            ("u", F.count(F.when(F.col(f"{name}__n") > 0, F.col("user_id")))),
+        )
+    ])
+    rows = F.explode(F.array(*[
+        F.struct(
+            F.lit(name).alias("scope"),
+            F.coalesce(F.col(f"{name}__s"), F.lit(0.0)).alias("revenue"),
+            F.coalesce(F.col(f"{name}__n"), F.lit(0)).cast("bigint").alias("orders"),
+            F.coalesce(F.try_divide(F.col(f"{name}__s"), F.col(f"{name}__na")), F.lit(0.0)).alias("avg_order_value"),
+            F.col(f"{name}__u").alias("unique_customers"),
+        )
+        for name in scopes
+    ]))
+    return per_key.select(*keys, rows.alias("_k")).select(*keys, "_k.*")
+
+
 def kpis_by_scope(facts: DataFrame) -> DataFrame:
     """Per tenant and scope (all, clean, issues): headline KPIs from one scan.
 
-    `facts` carries `is_issue`. One rollup per (tenant, is_issue, customer)
-    feeds both the clean/issue rows and, after a second small rollup, the
-    all-rows KPIs. Every tenant gets all three scopes; empty ones are zero.
+    `facts` carries `is_issue`. Rows are rolled up per (tenant, customer,
+    is_issue) first, so a customer that owns many rows is reduced map-side.
+    Every tenant gets all three scopes; empty ones are zero.
     """
     rolled = customer_rollup(facts, ["tenant_id", "is_issue"])
-    split = kpis_from_rollup(rolled, ["tenant_id", "is_issue"]).select(
-        "tenant_id",
-        F.when(F.col("is_issue"), F.lit("issues")).otherwise(F.lit("clean")).alias("scope"),
-        "revenue", "orders", "avg_order_value", "unique_customers",
-    )
-    merged = rolled.groupBy("tenant_id", "user_id").agg(
-        F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.sum("_na").alias("_na")
-    )
-    whole = kpis_from_rollup(merged, ["tenant_id"]).withColumn("scope", F.lit("all"))
-    tenants = whole.select("tenant_id").crossJoin(
-        F.broadcast(facts.sparkSession.createDataFrame([("all",), ("clean",), ("issues",)], "scope string"))
-    )
-    out = tenants.join(split.unionByName(whole), ["tenant_id", "scope"], "left")
-    return zero_kpis(out).select("tenant_id", "scope", "revenue", "orders", "avg_order_value", "unique_customers")
+    scopes = {"all": F.lit(True), "clean": ~F.col("is_issue"), "issues": F.col("is_issue")}
+    return _scoped_kpis(rolled, scopes, ["tenant_id"])
 
 
 def kpis(facts: DataFrame, keys: Sequence[str] = ("tenant_id",)) -> DataFrame:
@@ -183,22 +211,24 @@ def top_products(facts: DataFrame, limit: int = 10) -> DataFrame:
 
 def customer_segments(facts: DataFrame) -> DataFrame:
     """New (flag 0) and returning (flag 1) customers per tenant; both rows always present."""
-    seg = F.when(F.col("is_returning_customer") == 0, F.lit("new")).when(
-        F.col("is_returning_customer") == 1, F.lit("returning")
-    )
-    tagged = facts.select("tenant_id", "user_id", "amount", seg.alias("segment"))
-    rolled = customer_rollup(tagged.filter(F.col("segment").isNotNull()), ["tenant_id", "segment"])
-    stats = kpis_from_rollup(rolled, ["tenant_id", "segment"])
-    tenants = facts.select("tenant_id").distinct().crossJoin(
-        F.broadcast(facts.sparkSession.createDataFrame([("new",), ("returning",)], "segment string"))
-    )
-    out = zero_kpis(tenants.join(stats, ["tenant_id", "segment"], "left"))
+    rolled = customer_rollup(facts, ["tenant_id", "is_returning_customer"])
+    flag = F.col("is_returning_customer")
+    out = _scoped_kpis(rolled, {"new": flag == 0, "returning": flag == 1}, ["tenant_id"])
     return out.select(
-        "tenant_id", "segment", "orders", "revenue", "avg_order_value",
+        "tenant_id", F.col("scope").alias("segment"), "orders", "revenue", "avg_order_value",
         F.col("unique_customers").alias("customers"),
     )
 
 
+def filtered_kpis(facts: DataFrame, predicate: Column) -> DataFrame:
+    """Per tenant KPIs of the rows passing `predicate`; tenants with none get zeros."""
+    rolled = facts.groupBy("tenant_id", "user_id", predicate.alias("_pass")).agg(
+        F.sum("amount").alias("_s"), F.count(F.lit(1)).alias("_n"), F.count("amount").alias("_na")
+    )
+    out = _scoped_kpis(rolled, {"passed": F.coalesce(F.col("_pass"), F.lit(False))}, ["tenant_id"])
+    return out.drop("scope")
+
+
 def recent_scaled(series: DataFrame, points: int = 6) -> DataFrame:
     """Last `points` monthly buckets per tenant and their min-max scaled revenue."""
     monthly = series.filter((F.col("grain") == "month") & F.col("bucket").isNotNull())

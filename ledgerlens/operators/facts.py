@@ -8,6 +8,7 @@ joined back by size-checked broadcast.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,6 +107,12 @@ def attach_uploads(feed: DataFrame, dim: DataFrame, owners: DataFrame) -> DataFr
 
 def typed_columns(rows: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> list[Column]:
     """Column expressions turning raw feed rows (joined with uploads) into typed facts."""
+    return list(_typed_columns(run_ts))
+
+
+@functools.cache
+def _typed_columns(run_ts: dt.datetime) -> tuple[Column, ...]:
+    # Built once per run timestamp: expressions are immutable and name-based.
     txt = {c: trim_ws(F.col(c)) for c in TEXT_COLUMNS}
     txt["category"] = F.lower(txt["category"])
     num = {c: parse_decimal(F.col(c)) for c in NUMERIC_COLUMNS}
@@ -118,7 +125,7 @@ def typed_columns(rows: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> list
         F.when(F.col("all_ids_null"), row_fingerprint([F.col(c) for c in FEED_COLUMNS]))
         .otherwise(F.coalesce(trim_ws(F.col("transaction_id")), F.lit("")))
     )
-    return [
+    return (
         F.col("upload_id"),
         F.col("line_no"),
         F.col("tenant_id"),
@@ -145,7 +152,7 @@ def typed_columns(rows: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> list
         amount.alias("amount"),
         order_date.alias("event_ts"),
         ts_literal(run_ts).alias("ingestion_ts"),
-    ]
+    )
 
 
 def loaded_rows(feed: DataFrame, dim: DataFrame, owners: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,7 +139,10 @@ def iqr_outliers(facts: DataFrame, keys: Sequence[str] = ("tenant_id",), columns
     """
     keys = list(keys)
     grp = keys + ["column_name"]
-    hist = _long_values(facts, keys, columns).groupBy(*grp, "v").agg(F.count(F.lit(1)).alias("c"))
+    hist = (
+        _long_values(facts, keys, columns).groupBy(*grp, "v").agg(F.count(F.lit(1)).alias("c"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     w = Window.partitionBy(*grp).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = hist.withColumn("_hi", F.sum("c").over(w)).withColumn("_lo", F.col("_hi") - F.col("c"))
     n = cum.groupBy(*grp).agg(F.sum("c").alias("n"))
@@ -160,7 +164,7 @@ def iqr_outliers_approx(facts: DataFrame, keys: Sequence[str] = ("tenant_id",),
     """Quartiles from `percentile_approx` (rank error about n/accuracy); outliers counted exactly."""
     keys = list(keys)
     grp = keys + ["column_name"]
-    vals = _long_values(facts, keys, columns)
+    vals = _long_values(facts, keys, columns).persist(StorageLevel.MEMORY_AND_DISK)
     q = vals.groupBy(*grp).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", [0.25, 0.75], accuracy).alias("_q"),

@@ -12,6 +12,7 @@ expressions evaluated where the row is; two need context from other rows:
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +49,7 @@ def flag_column(code: str) -> str:
 # ---------------------------------------------------------------- row-local rules
 
 
+@functools.cache
 def missing_required() -> Column:
     out = F.lit(False)
     for c in D.REQUIRED_FIELDS:
@@ -55,6 +57,7 @@ def missing_required() -> Column:
     return out
 
 
+@functools.cache
 def price_mismatch() -> Column:
     """Strict parse; |R(expected * 100) - R(total * 100)| > 1 cent, R half away from zero."""
     q, p, t = (parse_decimal(F.col(c)) for c in ("quantity", "unit_price", "total_amount"))
@@ -65,6 +68,7 @@ def price_mismatch() -> Column:
     return F.coalesce(diff > 1, F.lit(False))
 
 
+@functools.cache
 def financial_total_mismatch() -> Column:
     """Cleaned parse; |expected - total| > max(0.01, 0.001 * |expected|)."""
     q, p, t = (parse_clean_decimal(F.col(c)) for c in ("quantity", "unit_price", "total_amount"))
@@ -89,6 +93,7 @@ def _is_typo(v: Column, reference: list[str]) -> Column:
     return (v != "") & ~v.isin(*reference) & near
 
 
+@functools.cache
 def suspected_typo() -> Column:
     """Country or city within two edits of a reference name without being one."""
     return _is_typo(normalize_value(F.col("country")), D.COUNTRY_REFERENCE) | _is_typo(
@@ -96,12 +101,14 @@ def suspected_typo() -> Column:
     )
 
 
+@functools.cache
 def region_country_mismatch() -> Column:
     expected = lookup(D.COUNTRY_TO_REGION, F.col("_country_key"))
     region = region_key(F.col("region_code"))
     return F.coalesce(expected.isNotNull() & (region != "") & (region != expected), F.lit(False))
 
 
+@functools.cache
 def postal_code_invalid() -> Column:
     code = postal_key(F.col("postal_code"))
     ck = F.col("_country_key")
@@ -112,6 +119,7 @@ def postal_code_invalid() -> Column:
     return F.coalesce((code != "") & ~match, F.lit(False))
 
 
+@functools.cache
 def phone_country_mismatch() -> Column:
     single = {p: cs[0] for p, cs in D.PHONE_PREFIX_COUNTRIES.items() if len(cs) == 1}
     ck = F.col("_country_key")
@@ -130,24 +138,29 @@ def _invalid(c: Column, allowed: list[str]) -> Column:
     return (v != "") & ~v.isin(*allowed)
 
 
+@functools.cache
 def status_invalid() -> Column:
     return _invalid(F.col("status"), D.ALLOWED_STATUSES)
 
 
+@functools.cache
 def payment_method_invalid() -> Column:
     return _invalid(F.col("payment_method"), D.ALLOWED_PAYMENT_METHODS)
 
 
+@functools.cache
 def status_payment_inconsistent() -> Column:
     s = normalize_value(F.col("status"))
     m = normalize_value(F.col("payment_method"))
     return s.isin(*D.STATUS_REQUIRES_PAYMENT) & ((m == "") | ~m.isin(*D.ALLOWED_PAYMENT_METHODS))
 
 
+@functools.cache
 def category_invalid() -> Column:
     return _invalid(F.col("category"), D.ALLOWED_CATEGORIES)
 
 
+@functools.cache
 def department_invalid() -> Column:
     return _invalid(F.col("department"), D.ALLOWED_DEPARTMENTS)
 
@@ -168,11 +181,18 @@ ROW_RULES = {
 }
 
 
+# Column expressions are immutable and refer to columns by name, so each
+# bundle is built once per process: building them costs one JVM call per node.
+
+
+@functools.cache
+def _location_keys() -> tuple[Column, Column]:
+    return country_key(F.col("country")).alias("_country_key"), city_key(F.col("city")).alias("_city_key")
+
+
 def with_location_keys(rows: DataFrame) -> DataFrame:
     """Add the normalised country and city keys the location rules share."""
-    return rows.withColumn("_country_key", country_key(F.col("country"))).withColumn(
-        "_city_key", city_key(F.col("city"))
-    )
+    return rows.select("*", *_location_keys())
 
 
 # ---------------------------------------------------------------- context rules
@@ -263,6 +283,14 @@ def evaluate_rules(
     )
     joined = keyed.join(dup, [*dup_scope, "_id"], "left").join(lmap, [*learn_scope, "_city_key"], "left")
 
+    flagged = joined.select("*", *_flag_columns())
+    return flagged.select("*", *_issue_columns()).drop(
+        "_country_key", "_city_key", "_id", "_dup", "_learned_country"
+    )
+
+
+@functools.cache
+def _flag_columns() -> tuple[Column, ...]:
     expected = F.coalesce(lookup(D.CITY_TO_COUNTRY, F.col("_city_key")), F.col("_learned_country"))
     flags = {code: fn() for code, fn in ROW_RULES.items()}
     flags["DUPLICATE_TRANSACTION_ID"] = F.coalesce(F.col("_dup"), F.lit(False))
@@ -272,15 +300,14 @@ def evaluate_rules(
         & (expected != F.col("_country_key")),
         F.lit(False),
     )
-    flagged = joined.select("*", *[flags[c].alias(flag_column(c)) for c in RULE_CODES])
+    return tuple(flags[c].alias(flag_column(c)) for c in RULE_CODES)
+
+
+@functools.cache
+def _issue_columns() -> tuple[Column, ...]:
     issues = F.array_compact(F.array(*[F.when(F.col(flag_column(c)), F.lit(c)) for c in RULE_CODES]))
     severity = F.array_compact(
         F.array(*[F.when(F.col(flag_column(c)), F.lit(RULE_SEVERITY[c])) for c in RULE_CODES])
     )
-    return (
-        flagged.withColumn("issues", issues)
-        .withColumn("severity", severity)
-        .withColumn("is_issue", F.size("issues") > 0)
-        .drop("_country_key", "_city_key", "_id", "_dup", "_learned_country")
-    )
+    return issues.alias("issues"), severity.alias("severity"), (F.size(issues) > 0).alias("is_issue")
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import adhoc as A
@@ -73,9 +74,7 @@ def kpis_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpis_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant KPIs under a dashboard filter set; zeros when nothing passes."""
     typed = LoadContext(spark, data_dir).typed
-    stats = AN.kpis(DASHBOARD_FILTERS.apply(typed))
-    tenants = typed.select("tenant_id").distinct()
-    return AN.zero_kpis(tenants.join(stats, "tenant_id", "left")).select(
+    return AN.filtered_kpis(typed, DASHBOARD_FILTERS.predicate()).select(
         "tenant_id", "revenue", "orders", "avg_order_value", "unique_customers"
     )
 
@@ -198,8 +197,15 @@ def bench_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bench_filtered_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows and revenue within seven days of the midpoint of the date range."""
-    clean = LoadContext(spark, data_dir).clean.filter(F.col("order_date").isNotNull())
+    """Clean rows and revenue within seven days of the midpoint of the date range.
+
+    The range needs one pass and the window a second, so the two needed
+    columns of the clean rows are kept (memory, then disk) between them.
+    """
+    clean = (
+        LoadContext(spark, data_dir).clean.filter(F.col("order_date").isNotNull())
+        .select("order_date", "amount").persist(StorageLevel.MEMORY_AND_DISK)
+    )
     bounds = clean.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).withColumn(
         "mid", F.timestamp_add("MICROSECOND", F.floor(F.timestamp_diff("MICROSECOND", "lo", "hi") / 2), "lo")
     )
@@ -212,9 +218,14 @@ def bench_filtered_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _primary_tenant(clean: DataFrame) -> DataFrame:
+    """The tenant with most rows (ties to the smaller id) and the total, from one aggregation."""
     per = clean.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("rows"))
-    top = per.orderBy(F.desc("rows"), F.asc("tenant_id")).limit(1)
-    return top.crossJoin(per.agg(F.sum("rows").alias("total")))
+    everyone = Window.partitionBy()
+    ranked = per.select(
+        "tenant_id", "rows", F.sum("rows").over(everyone).alias("total"),
+        F.row_number().over(Window.orderBy(F.desc("rows"), F.asc("tenant_id"))).alias("_r"),
+    )
+    return ranked.filter(F.col("_r") == 1).drop("_r")
 
 
 def bench_primary_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +238,9 @@ def bench_primary_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
 def bench_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """A deep page (100 rows) of the largest tenant's clean rows."""
     ctx = LoadContext(spark, data_dir)
-    clean = ctx.clean
+    clean = ctx.clean.select(
+        "tenant_id", "upload_id", "line_no", "transaction_id", "order_date", "total_amount"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     head = _primary_tenant(clean).first()
     if head is None:
         return spark.createDataFrame(
@@ -251,7 +264,9 @@ def isolation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explorer page rows of every tenant that are not that tenant's clean rows (expected empty)."""
     ctx = LoadContext(spark, data_dir)
-    clean = _explorer_rows(ctx)
+    clean = _explorer_rows(ctx).select(
+        "tenant_id", "transaction_id", "order_date", "upload_id", "line_no"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     offset = (EXPLORER_PAGE - 1) * EXPLORER_PAGE_SIZE
     pages = AN.top_k(clean, ["tenant_id"], AN.page_order(), offset + EXPLORER_PAGE_SIZE, "pos").filter(
         F.col("pos") > offset

@@ -58,7 +58,7 @@ class LoadContext:
         """City map learned from every feed row."""
         return learned_city_country(self.feed)
 
-    @property
+    @cached_property
     def flagged(self) -> DataFrame:
         """Loaded raw rows with rule flags; duplicates across all uploads of a tenant."""
         return evaluate_rules(self.loaded, self.tables.stored_txn_ids, self.learned)
