@@ -105,25 +105,47 @@ def attach_uploads(feed: DataFrame, dim: DataFrame, owners: DataFrame) -> DataFr
     return feed.join(dim, "upload_id", "left").join(owners, "tenant_id", "left")
 
 
+# Typing runs in two projections: parsed numbers, date and flag first, one
+# column each, then the fills that combine them; parsing inside the fills
+# would repeat it in every branch that uses the value.
+PARSED = {c: "_n_" + c for c in NUMERIC_COLUMNS}
+
+
+@functools.cache
+def typed_inputs() -> tuple[Column, ...]:
+    return (
+        *[parse_decimal(F.col(c)).alias(a) for c, a in PARSED.items()],
+        parse_order_date(F.col("order_date")).alias("_od"),
+        parse_flag(F.col("is_returning_customer")).alias("_flag"),
+        *[trim_ws(F.col(c)).alias("_t_" + c) for c in TEXT_COLUMNS],
+        trim_ws(F.col("transaction_id")).alias("_t_transaction_id"),
+    )
+
+
 def typed_columns(rows: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> list[Column]:
-    """Column expressions turning raw feed rows (joined with uploads) into typed facts."""
+    """Typed fact columns; `rows` must carry the columns of `typed_inputs`."""
     return list(_typed_columns(run_ts))
 
 
+def select_typed(rows: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, *extra) -> DataFrame:
+    """Typed facts of raw rows (joined with uploads), plus `extra` columns of the rows."""
+    return rows.select("*", *typed_inputs()).select(*typed_columns(rows, run_ts), *extra)
+
+
 @functools.cache
 def _typed_columns(run_ts: dt.datetime) -> tuple[Column, ...]:
     # Built once per run timestamp: expressions are immutable and name-based.
-    txt = {c: trim_ws(F.col(c)) for c in TEXT_COLUMNS}
+    txt = {c: F.col("_t_" + c) for c in TEXT_COLUMNS}
     txt["category"] = F.lower(txt["category"])
-    num = {c: parse_decimal(F.col(c)) for c in NUMERIC_COLUMNS}
+    num = {c: F.col(a) for c, a in PARSED.items()}
     q, p = num["quantity"], num["unit_price"]
     amount_calc = q * p
     total = F.coalesce(num["total_amount"], amount_calc)
-    amount = F.coalesce(amount_calc, total)
-    order_date = parse_order_date(F.col("order_date"))
+    amount = F.coalesce(amount_calc, num["total_amount"])
+    order_date = F.col("_od")
     txn_id = (
         F.when(F.col("all_ids_null"), row_fingerprint([F.col(c) for c in FEED_COLUMNS]))
-        .otherwise(F.coalesce(trim_ws(F.col("transaction_id")), F.lit("")))
+        .otherwise(F.coalesce(F.col("_t_transaction_id"), F.lit("")))
     )
     return (
         F.col("upload_id"),
@@ -142,7 +164,7 @@ def _typed_columns(run_ts: dt.datetime) -> tuple[Column, ...]:
         txt["status"].alias("status"),
         txt["tier"].alias("tier"),
         order_date.alias("order_date"),
-        parse_flag(F.col("is_returning_customer")).alias("is_returning_customer"),
+        F.col("_flag").alias("is_returning_customer"),
         num["loyalty_points"].alias("loyalty_points"),
         num["rating"].alias("rating"),
         txt["region_code"].alias("region_code"),
@@ -162,4 +184,4 @@ def loaded_rows(feed: DataFrame, dim: DataFrame, owners: DataFrame) -> DataFrame
 
 def typed_facts(rows: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Typed, filled 34-column facts (plus upload_id and line_no) from loaded feed rows."""
-    return rows.select(*typed_columns(rows, run_ts))
+    return select_typed(rows, run_ts)

@@ -38,6 +38,9 @@ from ledgerlens.functions.text import (
 )
 from ledgerlens.operators.sizing import checked_broadcast, salted_key
 
+# Column expressions are immutable and refer to columns by name, so each
+# bundle below is built once per process: building costs one JVM call per node.
+
 RULE_CODES = [code for code, _ in D.RULES]
 RULE_SEVERITY = dict(D.RULES)
 
@@ -47,22 +50,66 @@ def flag_column(code: str) -> str:
 
 
 # ---------------------------------------------------------------- row-local rules
+#
+# Rules are evaluated in two projections. `rule_inputs` computes every
+# normalised key and parsed number once, as a named column; the rule
+# expressions below only combine those columns. Building the rules directly
+# on raw columns would repeat the same parsing inside conditional branches,
+# where Spark cannot share it, and the generated code would grow past the
+# size the JVM compiles.
+
+STRICT = {"quantity": "_sq", "unit_price": "_sp", "total_amount": "_st", "discount_percent": "_sd", "tax_rate": "_sx"}
+CLEAN = {"quantity": "_cq", "unit_price": "_cp", "total_amount": "_ct", "discount_percent": "_cd", "tax_rate": "_cx"}
+INPUT_COLUMNS = (
+    ["_country_key", "_city_key", "_pk", "_rk", "_digits", "_intl", "_sv", "_mv", "_catv", "_depv", "_cv", "_cityv",
+     "_bd", "_bx", "_blank_required"]
+    + list(STRICT.values()) + list(CLEAN.values())
+)
 
 
 @functools.cache
-def missing_required() -> Column:
-    out = F.lit(False)
+def rule_inputs() -> tuple[Column, ...]:
+    """Normalised keys and parsed numbers the rules share, one column each."""
+    missing = F.lit(False)
     for c in D.REQUIRED_FIELDS:
-        out = out | is_blank(F.col(c))
-    return out
+        missing = missing | is_blank(F.col(c))
+    return (
+        country_key(F.col("country")).alias("_country_key"),
+        city_key(F.col("city")).alias("_city_key"),
+        postal_key(F.col("postal_code")).alias("_pk"),
+        region_key(F.col("region_code")).alias("_rk"),
+        phone_digits(F.col("phone")).alias("_digits"),
+        is_international(F.col("phone")).alias("_intl"),
+        normalize_value(F.col("status")).alias("_sv"),
+        normalize_value(F.col("payment_method")).alias("_mv"),
+        normalize_value(F.col("category")).alias("_catv"),
+        normalize_value(F.col("department")).alias("_depv"),
+        normalize_value(F.col("country")).alias("_cv"),
+        normalize_value(F.col("city")).alias("_cityv"),
+        is_blank(F.col("discount_percent")).alias("_bd"),
+        is_blank(F.col("tax_rate")).alias("_bx"),
+        missing.alias("_blank_required"),
+        *[parse_decimal(F.col(c)).alias(a) for c, a in STRICT.items()],
+        *[parse_clean_decimal(F.col(c)).alias(a) for c, a in CLEAN.items()],
+    )
+
+
+def with_rule_inputs(rows: DataFrame) -> DataFrame:
+    """Add the shared rule inputs as columns."""
+    return rows.select("*", *rule_inputs())
+
+
+@functools.cache
+def missing_required() -> Column:
+    return F.col("_blank_required")
 
 
 @functools.cache
 def price_mismatch() -> Column:
     """Strict parse; |R(expected * 100) - R(total * 100)| > 1 cent, R half away from zero."""
-    q, p, t = (parse_decimal(F.col(c)) for c in ("quantity", "unit_price", "total_amount"))
-    d = F.coalesce(parse_decimal(F.col("discount_percent")), F.lit(0.0))
-    x = F.coalesce(parse_decimal(F.col("tax_rate")), F.lit(0.0))
+    q, p, t = F.col("_sq"), F.col("_sp"), F.col("_st")
+    d = F.coalesce(F.col("_sd"), F.lit(0.0))
+    x = F.coalesce(F.col("_sx"), F.lit(0.0))
     expected = q * p * (F.lit(1.0) - d / 100) * (F.lit(1.0) + x / 100)
     diff = F.abs(F.round(expected * 100, 0) - F.round(t * 100, 0))
     return F.coalesce(diff > 1, F.lit(False))
@@ -71,15 +118,11 @@ def price_mismatch() -> Column:
 @functools.cache
 def financial_total_mismatch() -> Column:
     """Cleaned parse; |expected - total| > max(0.01, 0.001 * |expected|)."""
-    q, p, t = (parse_clean_decimal(F.col(c)) for c in ("quantity", "unit_price", "total_amount"))
-
-    def optional(name: str) -> tuple[Column, Column]:
-        blank = is_blank(F.col(name))
-        value = parse_clean_decimal(F.col(name))
-        return F.when(blank, F.lit(0.0)).otherwise(value), ~blank & value.isNull()
-
-    d, d_bad = optional("discount_percent")
-    x, x_bad = optional("tax_rate")
+    q, p, t = F.col("_cq"), F.col("_cp"), F.col("_ct")
+    d = F.when(F.col("_bd"), F.lit(0.0)).otherwise(F.col("_cd"))
+    x = F.when(F.col("_bx"), F.lit(0.0)).otherwise(F.col("_cx"))
+    d_bad = ~F.col("_bd") & F.col("_cd").isNull()
+    x_bad = ~F.col("_bx") & F.col("_cx").isNull()
     expected = q * p * (F.lit(1.0) - d / 100) * (F.lit(1.0) + x / 100)
     tol = F.greatest(F.lit(0.01), F.lit(0.001) * F.abs(expected))
     ok_inputs = q.isNotNull() & p.isNotNull() & t.isNotNull() & ~d_bad & ~x_bad
@@ -96,21 +139,19 @@ def _is_typo(v: Column, reference: list[str]) -> Column:
 @functools.cache
 def suspected_typo() -> Column:
     """Country or city within two edits of a reference name without being one."""
-    return _is_typo(normalize_value(F.col("country")), D.COUNTRY_REFERENCE) | _is_typo(
-        normalize_value(F.col("city")), D.CITY_REFERENCE
-    )
+    return _is_typo(F.col("_cv"), D.COUNTRY_REFERENCE) | _is_typo(F.col("_cityv"), D.CITY_REFERENCE)
 
 
 @functools.cache
 def region_country_mismatch() -> Column:
     expected = lookup(D.COUNTRY_TO_REGION, F.col("_country_key"))
-    region = region_key(F.col("region_code"))
+    region = F.col("_rk")
     return F.coalesce(expected.isNotNull() & (region != "") & (region != expected), F.lit(False))
 
 
 @functools.cache
 def postal_code_invalid() -> Column:
-    code = postal_key(F.col("postal_code"))
+    code = F.col("_pk")
     ck = F.col("_country_key")
     match = None
     for country, pattern in D.POSTAL_CODE_PATTERNS.items():
@@ -123,46 +164,41 @@ def postal_code_invalid() -> Column:
 def phone_country_mismatch() -> Column:
     single = {p: cs[0] for p, cs in D.PHONE_PREFIX_COUNTRIES.items() if len(cs) == 1}
     ck = F.col("_country_key")
-    prefix_country = lookup(single, phone_prefix(phone_digits(F.col("phone"))))
+    prefix_country = lookup(single, phone_prefix(F.col("_digits")))
     return F.coalesce(
-        ck.isin(*D.KNOWN_COUNTRIES)
-        & is_international(F.col("phone"))
-        & prefix_country.isNotNull()
-        & (prefix_country != ck),
+        ck.isin(*D.KNOWN_COUNTRIES) & F.col("_intl") & prefix_country.isNotNull() & (prefix_country != ck),
         F.lit(False),
     )
 
 
-def _invalid(c: Column, allowed: list[str]) -> Column:
-    v = normalize_value(c)
+def _invalid(v: Column, allowed: list[str]) -> Column:
     return (v != "") & ~v.isin(*allowed)
 
 
 @functools.cache
 def status_invalid() -> Column:
-    return _invalid(F.col("status"), D.ALLOWED_STATUSES)
+    return _invalid(F.col("_sv"), D.ALLOWED_STATUSES)
 
 
 @functools.cache
 def payment_method_invalid() -> Column:
-    return _invalid(F.col("payment_method"), D.ALLOWED_PAYMENT_METHODS)
+    return _invalid(F.col("_mv"), D.ALLOWED_PAYMENT_METHODS)
 
 
 @functools.cache
 def status_payment_inconsistent() -> Column:
-    s = normalize_value(F.col("status"))
-    m = normalize_value(F.col("payment_method"))
+    s, m = F.col("_sv"), F.col("_mv")
     return s.isin(*D.STATUS_REQUIRES_PAYMENT) & ((m == "") | ~m.isin(*D.ALLOWED_PAYMENT_METHODS))
 
 
 @functools.cache
 def category_invalid() -> Column:
-    return _invalid(F.col("category"), D.ALLOWED_CATEGORIES)
+    return _invalid(F.col("_catv"), D.ALLOWED_CATEGORIES)
 
 
 @functools.cache
 def department_invalid() -> Column:
-    return _invalid(F.col("department"), D.ALLOWED_DEPARTMENTS)
+    return _invalid(F.col("_depv"), D.ALLOWED_DEPARTMENTS)
 
 
 ROW_RULES = {
@@ -181,20 +217,6 @@ ROW_RULES = {
 }
 
 
-# Column expressions are immutable and refer to columns by name, so each
-# bundle is built once per process: building them costs one JVM call per node.
-
-
-@functools.cache
-def _location_keys() -> tuple[Column, Column]:
-    return country_key(F.col("country")).alias("_country_key"), city_key(F.col("city")).alias("_city_key")
-
-
-def with_location_keys(rows: DataFrame) -> DataFrame:
-    """Add the normalised country and city keys the location rules share."""
-    return rows.select("*", *_location_keys())
-
-
 # ---------------------------------------------------------------- context rules
 
 
@@ -275,7 +297,7 @@ def evaluate_rules(
     """
     dup_scope, learn_scope = list(dup_scope), list(learn_scope)
     salt = F.concat_ws(":", F.col("upload_id"), F.col("line_no"))
-    keyed = with_location_keys(rows).withColumn("_id", salted_key(id_key(), salt))
+    keyed = with_rule_inputs(rows).withColumn("_id", salted_key(id_key(), salt))
     dup = duplicate_keys(rows, stored_ids, dup_scope)
     lmap = checked_broadcast(
         learned.select(*learn_scope, F.col("city_key").alias("_city_key"),
@@ -284,9 +306,7 @@ def evaluate_rules(
     joined = keyed.join(dup, [*dup_scope, "_id"], "left").join(lmap, [*learn_scope, "_city_key"], "left")
 
     flagged = joined.select("*", *_flag_columns())
-    return flagged.select("*", *_issue_columns()).drop(
-        "_country_key", "_city_key", "_id", "_dup", "_learned_country"
-    )
+    return flagged.select("*", *_issue_columns()).drop("_id", "_dup", "_learned_country", *INPUT_COLUMNS)
 
 
 @functools.cache

@@ -67,7 +67,7 @@ class LoadContext:
     def facts(self) -> DataFrame:
         """Typed facts with their issue and severity lists."""
         f = self.flagged
-        return f.select(*FX.typed_columns(f, self.run_ts), "issues", "severity", "is_issue")
+        return FX.select_typed(f, self.run_ts, "issues", "severity", "is_issue")
 
     @property
     def clean(self) -> DataFrame:

@@ -65,7 +65,7 @@ def run_batch_load(ctx: LoadContext, wh: Warehouse) -> None:
     wh.append("raw_audit", raw_audit_rows(_raw_audit_input(ctx), ctx.run_ts), ["tenant_id"])
 
     flagged = evaluate_per_upload(ctx).persist(StorageLevel.MEMORY_AND_DISK)
-    facts = flagged.select(*FX.typed_columns(flagged, ctx.run_ts), "issues", "severity", "is_issue").withColumn(
+    facts = FX.select_typed(flagged, ctx.run_ts, "issues", "severity", "is_issue").withColumn(
         "load_id", F.col("upload_id")
     )
     wh.write_facts("facts_all", facts)

@@ -18,7 +18,7 @@ from ledgerlens.functions.parsing import (
 )
 from ledgerlens.functions.text import city_key, country_key, normalize_value, postal_key, region_key, trim_ws
 from ledgerlens.operators import quality as Q
-from ledgerlens.operators.facts import PARSED_COLUMNS, typed_columns
+from ledgerlens.operators.facts import PARSED_COLUMNS, select_typed
 from ledgerlens.operators.rules import id_key, learned_city_country as learn_map
 from ledgerlens.plans.context import LoadContext
 from ledgerlens.sources.tables import Tables
@@ -28,7 +28,7 @@ NUMERIC_STATE_FIELDS = ["quantity", "unit_price", "discount_percent", "tax_rate"
 
 def _typed_with_raw(ctx: LoadContext) -> DataFrame:
     rows = ctx.loaded
-    return rows.select(*typed_columns(rows, ctx.run_ts), *[F.col(c).alias(f"raw_{c}") for c in PARSED_COLUMNS])
+    return select_typed(rows, ctx.run_ts, *[F.col(c).alias(f"raw_{c}") for c in PARSED_COLUMNS])
 
 
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:

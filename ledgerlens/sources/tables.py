@@ -46,7 +46,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw feed with the fixed all-text schema (no inference)."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "txn_feed"))
+    return spread(spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "txn_feed")))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it comes in fewer files than cores.
+
+    Typing and rule checks cost far more per row than reading, and a scan
+    cannot split a file's single row group. A large input arrives in many
+    files and is left as it is; a small one is redistributed round-robin.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < target:
+        return df.repartition(target)
+    return df
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
