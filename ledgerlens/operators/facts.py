@@ -18,7 +18,7 @@ from ledgerlens.functions.hashing import row_fingerprint, sha256_bucket
 from ledgerlens.functions.parsing import parse_decimal, parse_flag, parse_order_date
 from ledgerlens.functions.text import trim_ws
 from ledgerlens.operators.headers import upload_header_status
-from ledgerlens.operators.sizing import checked_broadcast
+from ledgerlens.operators.sizing import broadcast_if_bounded, checked_broadcast
 
 DEFAULT_RUN_TS = dt.datetime(2025, 1, 31, 0, 0, 0)
 
@@ -51,13 +51,15 @@ def ts_literal(ts: dt.datetime) -> Column:
 def owner_candidates(tenant_users: DataFrame) -> DataFrame:
     """Per tenant, the ascending user ids of its 'normal' users (active or not).
 
-    One row per tenant; broadcast after a size check.
+    At most one row per user, so the user count (from file metadata) bounds
+    it for the broadcast.
     """
-    return checked_broadcast(
+    lists = (
         tenant_users.filter(F.col("role") == "normal")
         .groupBy("tenant_id")
         .agg(F.array_sort(F.collect_list("user_id")).alias("owner_candidates"))
     )
+    return broadcast_if_bounded(lists, tenant_users.count())
 
 
 def upload_dimension(uploads: DataFrame, upload_headers: DataFrame, feed: DataFrame) -> DataFrame:

@@ -298,6 +298,9 @@ def evaluate_rules(
     dup_scope, learn_scope = list(dup_scope), list(learn_scope)
     salt = F.concat_ws(":", F.col("upload_id"), F.col("line_no"))
     keyed = with_rule_inputs(rows).withColumn("_id", salted_key(id_key(), salt))
+    # Repeated ids grow with the data, so they join by shuffle (AQE may still
+    # switch to a broadcast at run time); the learned map is one row per city
+    # and is broadcast after a size check.
     dup = duplicate_keys(rows, stored_ids, dup_scope)
     lmap = checked_broadcast(
         learned.select(*learn_scope, F.col("city_key").alias("_city_key"),

@@ -6,8 +6,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest number of rows a lookup side may have to be broadcast (about 25 MB of
+# narrow rows, which every executor of a large cluster can hold).
+BROADCAST_MAX_ROWS = 500_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -22,6 +23,26 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_if_bounded(df: DataFrame, bound_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast `df` when a known bound on its row count is within `max_rows`.
+
+    Used for frames with at most one row per row of a dimension table, whose
+    count comes from file metadata without reading the data.
+    """
+    return F.broadcast(df) if bound_rows <= max_rows else df
+
+
+def checked_broadcasts(frames: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
+    """`checked_broadcast` for several frames, counted together in one job."""
+    kept = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in frames.items()}
+    tagged = None
+    for k, v in kept.items():
+        part = v.select(F.lit(k).alias("_frame"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = {r["_frame"]: r["n"] for r in tagged.groupBy("_frame").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {k: (F.broadcast(v) if counts.get(k, 0) <= max_rows else v) for k, v in kept.items()}
+
+
 def salted_key(key: Column, salt: Column) -> Column:
     """A join key that never matches for blank keys and spreads them evenly.
 
