@@ -130,19 +130,9 @@ def _bounds(q1: Column, q3: Column) -> list[Column]:
     return [q1.alias("q1"), q3.alias("q3"), (q1 - 1.5 * iqr).alias("lower"), (q3 + 1.5 * iqr).alias("upper")]
 
 
-def iqr_outliers(facts: DataFrame, keys: Sequence[str] = ("tenant_id",), columns: Sequence[str] = OUTLIER_COLUMNS) -> DataFrame:
-    """Exact quartiles v[floor(p*n)] of the non-null values and the values outside 1.5 IQR.
-
-    Works on a histogram (key, column, value, count): the running count over
-    distinct values locates the quartile positions, so only distinct values
-    are ever ordered.
-    """
-    keys = list(keys)
-    grp = keys + ["column_name"]
-    hist = (
-        _long_values(facts, keys, columns).groupBy(*grp, "v").agg(F.count(F.lit(1)).alias("c"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+def _exact_quartiles(vals: DataFrame, grp: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Histogram (grp, v, c) and exact quartiles v[floor(p*n)] per group from long values."""
+    hist = vals.groupBy(*grp, "v").agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
     w = Window.partitionBy(*grp).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = hist.withColumn("_hi", F.sum("c").over(w)).withColumn("_lo", F.col("_hi") - F.col("c"))
     n = cum.groupBy(*grp).agg(F.sum("c").alias("n"))
@@ -152,6 +142,19 @@ def iqr_outliers(facts: DataFrame, keys: Sequence[str] = ("tenant_id",), columns
         F.max(F.when((F.col("_lo") <= pos1) & (pos1 < F.col("_hi")), F.col("v"))).alias("q1"),
         F.max(F.when((F.col("_lo") <= pos3) & (pos3 < F.col("_hi")), F.col("v"))).alias("q3"),
     )
+    return hist, q
+
+
+def iqr_outliers(facts: DataFrame, keys: Sequence[str] = ("tenant_id",), columns: Sequence[str] = OUTLIER_COLUMNS) -> DataFrame:
+    """Exact quartiles v[floor(p*n)] of the non-null values and the values outside 1.5 IQR.
+
+    Works on a histogram (key, column, value, count): the running count over
+    distinct values locates the quartile positions, so only distinct values
+    are ever ordered.
+    """
+    keys = list(keys)
+    grp = keys + ["column_name"]
+    hist, q = _exact_quartiles(_long_values(facts, keys, columns), grp)
     b = q.select(*grp, "n", *_bounds(F.col("q1"), F.col("q3")))
     out = hist.join(b, grp).groupBy(*grp, "n", "q1", "q3", "lower", "upper").agg(
         F.sum(F.when((F.col("v") < F.col("lower")) | (F.col("v") > F.col("upper")), F.col("c")).otherwise(0)).alias("outliers")
@@ -159,17 +162,29 @@ def iqr_outliers(facts: DataFrame, keys: Sequence[str] = ("tenant_id",), columns
     return out.select(*grp, "n", "q1", "q3", "lower", "upper", F.col("outliers").cast("bigint"))
 
 
+# Below this many values a group's quartiles are computed exactly: the sketch
+# returns the value at position ceil(p*n)-1 rather than floor(p*n), a gap that
+# is within 1 % of n only from about a hundred values on.
+APPROX_MIN_VALUES = 200
+
+
 def iqr_outliers_approx(facts: DataFrame, keys: Sequence[str] = ("tenant_id",), columns: Sequence[str] = OUTLIER_COLUMNS,
                         accuracy: int = 10_000) -> DataFrame:
-    """Quartiles from `percentile_approx` (rank error about n/accuracy); outliers counted exactly."""
+    """Quartiles from `percentile_approx` (rank error about n/accuracy); outliers counted exactly.
+
+    Small groups get exact quartiles from their (small) histogram instead.
+    """
     keys = list(keys)
     grp = keys + ["column_name"]
     vals = _long_values(facts, keys, columns).persist(StorageLevel.MEMORY_AND_DISK)
-    q = vals.groupBy(*grp).agg(
+    sketch = vals.groupBy(*grp).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("v", [0.25, 0.75], accuracy).alias("_q"),
     )
-    b = q.select(*grp, "n", *_bounds(F.col("_q")[0], F.col("_q")[1]))
+    small = sketch.filter(F.col("n") < APPROX_MIN_VALUES).select(*grp)
+    _, exact = _exact_quartiles(vals.join(F.broadcast(small), grp, "left_semi"), grp)
+    q = sketch.join(exact.select(*grp, F.col("q1").alias("_e1"), F.col("q3").alias("_e3")), grp, "left")
+    b = q.select(*grp, "n", *_bounds(F.coalesce("_e1", F.col("_q")[0]), F.coalesce("_e3", F.col("_q")[1])))
     counted = vals.join(F.broadcast(b.select(*grp, "lower", "upper")), grp).groupBy(*grp).agg(
         F.count_if((F.col("v") < F.col("lower")) | (F.col("v") > F.col("upper"))).alias("outliers")
     )
