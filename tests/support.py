@@ -53,13 +53,33 @@ def duck_rows(con, sql: str, columns):
     return [tuple(r[i] for i in idx) for r in rel.fetchall()]
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
 def diff_multisets(a, b, digits: int = 6, limit: int = 5):
-    """Rows of a missing from b and rows of b missing from a (as multisets)."""
+    """Rows of a missing from b and rows of b missing from a (as multisets).
+
+    Floats are compared after rounding; rows left over are then paired when
+    their floats agree within a small tolerance (sums depend on row order).
+    """
     ca = Counter(tuple(_norm_value(v, digits) for v in r) for r in a)
     cb = Counter(tuple(_norm_value(v, digits) for v in r) for r in b)
     only_a = list((ca - cb).elements())
     only_b = list((cb - ca).elements())
-    return only_a[:limit], only_b[:limit], len(only_a), len(only_b)
+    unmatched = []
+    for row in only_a:
+        for i, other in enumerate(only_b):
+            if _close(row, other):
+                del only_b[i]
+                break
+        else:
+            unmatched.append(row)
+    return unmatched[:limit], only_b[:limit], len(unmatched), len(only_b)
 
 
 def assert_same(df, con, sql: str, columns=None, digits: int = 6):
