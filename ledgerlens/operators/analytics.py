@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import month_start, week_start
+from ledgerlens.session import work_dir
 
 BREAKDOWN_DIMENSIONS = ["country", "category", "department", "payment_method", "tier"]
 GRAINS = ["day", "week", "month"]
@@ -277,6 +278,9 @@ def page(df: DataFrame, order: Sequence[Column], offset: int, limit: int) -> Dat
 
 def _deep_page(df: DataFrame, order: list[Column], offset: int, limit: int) -> DataFrame:
     spark = df.sparkSession
+    work_dir(spark)
+    # The ranges are counted, then read again: a checkpoint in the shared
+    # folder keeps both reads on the same rows and cuts the lineage.
     ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
     ranged = ranged.checkpoint()
     counts = ranged.groupBy("_part").count().orderBy("_part").collect()
