@@ -32,17 +32,6 @@ def broadcast_if_bounded(df: DataFrame, bound_rows: int, max_rows: int = BROADCA
     return F.broadcast(df) if bound_rows <= max_rows else df
 
 
-def checked_broadcasts(frames: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
-    """`checked_broadcast` for several frames, counted together in one job."""
-    kept = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in frames.items()}
-    tagged = None
-    for k, v in kept.items():
-        part = v.select(F.lit(k).alias("_frame"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    counts = {r["_frame"]: r["n"] for r in tagged.groupBy("_frame").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {k: (F.broadcast(v) if counts.get(k, 0) <= max_rows else v) for k, v in kept.items()}
-
-
 def salted_key(key: Column, salt: Column) -> Column:
     """A join key that never matches for blank keys and spreads them evenly.
 

@@ -62,21 +62,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw CSV export files with every column as text.
-
-    Header names are kept as written (after stripping surrounding spaces);
-    mapping them to canonical names is the job of header mapping.
-    """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return df.toDF(*[c.strip() for c in df.columns])
-
-
 class Tables:
     """Lazy accessors for the tables of one data folder."""
 
