@@ -131,18 +131,36 @@ def _bounds(q1: Column, q3: Column) -> list[Column]:
 
 
 def _exact_quartiles(vals: DataFrame, grp: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Histogram (grp, v, c) and exact quartiles v[floor(p*n)] per group from long values."""
-    hist = vals.groupBy(*grp, "v").agg(F.count(F.lit(1)).alias("c")).persist(StorageLevel.MEMORY_AND_DISK)
-    w = Window.partitionBy(*grp).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("_hi", F.sum("c").over(w)).withColumn("_lo", F.col("_hi") - F.col("c"))
-    n = cum.groupBy(*grp).agg(F.sum("c").alias("n"))
-    with_n = cum.join(n, grp)
+    """Histogram (grp, v, c) and exact quartiles v[floor(p*n)] per group from long values.
+
+    A group can hold about as many distinct values as rows (amounts), so its
+    values are never ordered in one task: the histogram is range-partitioned
+    by (group, value), each range is ordered on its own, and a range's offset
+    within its group comes from the small table of per-range counts.
+    """
+    hist = vals.groupBy(*grp, "v").agg(F.count(F.lit(1)).alias("c"))
+    ranged = (
+        hist.repartitionByRange(*grp, "v").withColumn("_part", F.spark_partition_id())
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    sums = ranged.groupBy(*grp, "_part").agg(F.sum("c").alias("_pc"))
+    before = Window.partitionBy(*grp).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(
+        *grp, "_part", F.coalesce(F.sum("_pc").over(before), F.lit(0)).alias("_off"),
+        F.sum("_pc").over(Window.partitionBy(*grp)).alias("n"),
+    )
+    within = Window.partitionBy(*grp, "_part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = (
+        ranged.join(offsets, [*grp, "_part"])
+        .withColumn("_hi", F.col("_off") + F.sum("c").over(within))
+        .withColumn("_lo", F.col("_hi") - F.col("c"))
+    )
     pos1, pos3 = F.floor(F.col("n") * 0.25), F.floor(F.col("n") * 0.75)
-    q = with_n.groupBy(*grp, "n").agg(
+    q = cum.groupBy(*grp, "n").agg(
         F.max(F.when((F.col("_lo") <= pos1) & (pos1 < F.col("_hi")), F.col("v"))).alias("q1"),
         F.max(F.when((F.col("_lo") <= pos3) & (pos3 < F.col("_hi")), F.col("v"))).alias("q3"),
     )
-    return hist, q
+    return ranged.drop("_part"), q
 
 
 def iqr_outliers(facts: DataFrame, keys: Sequence[str] = ("tenant_id",), columns: Sequence[str] = OUTLIER_COLUMNS) -> DataFrame:
