@@ -8,7 +8,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -64,10 +63,11 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         for b in batches:
             lists = b.column("ids")
             placed = tokens.take(lists.flatten())
-            ends = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())]
+            _, offsets, data = placed.buffers()
             # The tokens lie one after the other, so a text is a span of their bytes.
-            starts = np.r_[0, np.cumsum(pc.binary_length(placed).to_numpy())][ends].astype(np.int32)
-            texts = pa.Array.from_buffers(pa.binary(), len(b), [None, pa.py_buffer(starts), pa.py_buffer(b"".join(placed.to_pylist()))])
+            ends = np.r_[0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())]
+            starts = np.frombuffer(offsets, np.int32)[ends] if len(placed) else np.zeros(len(ends), np.int32)
+            texts = pa.Array.from_buffers(pa.binary(), len(b), [None, pa.py_buffer(starts), data])
             yield pa.record_batch([b.column("doc_id"), lists, texts], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
