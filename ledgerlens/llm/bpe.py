@@ -18,6 +18,7 @@ from ledgerlens.llm.words import Chunk, answered, bucket_count, chunks, resolve
 
 # Splits a text into the words that are encoded on their own; published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+DECODE_ROWS = 256  # texts that are decoded at a time
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
@@ -60,7 +61,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     tokens = pa.array(sorted(ranks, key=ranks.get), pa.binary())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (b.slice(at, DECODE_ROWS) for b in batches for at in range(0, len(b), DECODE_ROWS)):
             lists = b.column("ids")
             placed = tokens.take(lists.flatten())
             _, offsets, data = placed.buffers()

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 16 << 20  # text of a chunk; a longer document has one for itself
+CHUNK_BYTES = 12 << 20  # text of a chunk; a longer document has one for itself
 SCHEMA = "chunk long, docs binary, places binary, lists array<binary>"
 
 
