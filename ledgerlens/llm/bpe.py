@@ -41,9 +41,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     def split(text: bytes) -> list[str]:
         return pattern.findall(text.decode("utf-8", "replace"))
 
-    def ids_of(words: pa.Array) -> pa.Array:
+    def ids_of(words: pa.Array, counts: np.ndarray) -> tuple[pa.Array, None]:
         encoder = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return pa.array([encoder.encode_ordinary(w.decode()) for w in words.to_pylist()], pa.list_(pa.int32()))
+        return pa.array([encoder.encode_ordinary(w.decode()) for w in words.to_pylist()], pa.list_(pa.int32())), None
 
     def reassemble(chunk: Chunk, ids: pa.Array) -> pa.Table:
         placed = ids.take(pa.array(chunk.places))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 12 << 20  # text of a chunk; a longer document has one for itself
-SCHEMA = "chunk long, docs binary, places binary, lists array<binary>"
+SCHEMA = "chunk long, counted long, docs binary, places binary, lists array<binary>"
 
 
 def pack(**columns: pa.Array) -> bytes:
@@ -43,6 +43,7 @@ class Chunk:
     docs: pa.Table
     places: np.ndarray
     bucket: np.ndarray
+    lists: list[bytes]
 
     @classmethod
     def of(cls, row: dict) -> Chunk:
@@ -50,7 +51,11 @@ class Chunk:
         low, high = (places.column(c).to_numpy() for c in ("low", "high"))
         docs = unpack(row["docs"])
         n = int(pc.sum(docs["n"]).as_py() or 0)
-        return cls(docs, (high[:n].astype(np.int32) << 16) | low[:n], low[n:])
+        return cls(docs, (high[:n].astype(np.int32) << 16) | low[:n], low[n:], row["lists"])
+
+    def words(self) -> pa.Array:
+        """The distinct words, in the order that places refer to."""
+        return self.in_order([(b, unpack(w)["word"].combine_chunks()) for b, w in enumerate(self.lists)])
 
     def in_order(self, answers: list[tuple[int, pa.Array]]) -> pa.Array:
         """One value for each distinct word of the chunk, from the answers of the buckets."""
@@ -66,7 +71,8 @@ def chunks(docs: DataFrame, split: Callable[[bytes], list], buckets: int, flag:
     """The documents in chunks (`SCHEMA`), with their distinct words in `buckets` lists.
 
     `split` cuts a UTF-8 text into words, given as text or bytes. A null text
-    counts as empty. `flag` is a boolean that stays with each document.
+    counts as empty. `flag` is a boolean that stays with each document; words
+    of flagged documents are looked up but not counted.
     """
 
     class Places(dict):
@@ -78,14 +84,15 @@ def chunks(docs: DataFrame, split: Callable[[bytes], list], buckets: int, flag:
         names = [w.encode() if isinstance(w, str) else w for w in known]
         bucket = np.fromiter((crc32(w) % buckets for w in names), np.uint16, len(names))
         words = pa.array(names, pa.binary())
-        lists = [pack(word=words.take(pa.array(np.flatnonzero(bucket == b)))) for b in range(buckets)]
         all_places = np.concatenate(places)
         ids, flags, n = zip(*rows)
+        counts = np.bincount(all_places[~np.repeat(np.array(flags, bool), n)], minlength=len(names))
+        lists = [pack(word=words.take(pa.array(at)), n=pa.array(counts[at])) for b in range(buckets) for at in [np.flatnonzero(bucket == b)]]
         head = pack(doc_id=pa.array(ids, pa.int64()), flag=pa.array(flags, pa.bool_()), n=pa.array(n, pa.int64()))
         # Halves of 16 bits: the high ones are mostly zero and pack well.
         low, high = np.r_[(all_places & 0xFFFF).astype(np.uint16), bucket], np.r_[(all_places >> 16).astype(np.uint16), np.zeros(len(bucket), np.uint16)]
         chunk = (TaskContext.get().partitionId() << 32) + number
-        return pa.record_batch([pa.array([chunk]), pa.array([head], pa.binary()), pa.array([pack(low=pa.array(low), high=pa.array(high))], pa.binary()), pa.array([lists], pa.list_(pa.binary()))], ["chunk", "docs", "places", "lists"])
+        return pa.record_batch([pa.array([chunk]), pa.array([int(counts.sum())]), pa.array([head], pa.binary()), pa.array([pack(low=pa.array(low), high=pa.array(high))], pa.binary()), pa.array([lists], pa.list_(pa.binary()))], ["chunk", "counted", "docs", "places", "lists"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, size, rows, places, known = 0, 0, [], [], Places()
@@ -106,8 +113,14 @@ def chunks(docs: DataFrame, split: Callable[[bytes], list], buckets: int, flag:
     return rows.mapInArrow(run, SCHEMA)
 
 
-def resolve(chunked: DataFrame, buckets: int, values: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """`chunk`, `bucket` and `answer`: `values` of each distinct word, called once per bucket."""
+def resolve(chunked: DataFrame, buckets: int, values: Callable[[pa.Array, np.ndarray], tuple[pa.Array, bytes | None]]) -> DataFrame:
+    """`chunk`, `bucket`, `answer` and `summary`.
+
+    `values` is called once per bucket, with its distinct words and how often
+    each was counted in all chunks. It returns a value for each word, which
+    goes back to the chunks, and what it has to say of the bucket as a whole,
+    which stands in one of the bucket's rows.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -115,16 +128,18 @@ def resolve(chunked: DataFrame, buckets: int, values: Callable[[pa.Array], pa.Ar
                 yield pa.record_batch([pa.array([chunk] * len(lists)), pa.array(range(len(lists)), pa.int32()), lists.values], ["chunk", "bucket", "words"])
 
     def answer(rows: pa.Table) -> pa.Table:
-        asked = [unpack(w)["word"].combine_chunks() for w in rows["words"].to_pylist()]
+        lists = [unpack(w) for w in rows["words"].to_pylist()]
+        asked = [w["word"].combine_chunks() for w in lists]
         coded = pa.chunked_array(asked, pa.binary()).combine_chunks().dictionary_encode()
-        found, at, out = values(coded.dictionary), 0, []
+        counts = np.bincount(coded.indices.to_numpy(), np.concatenate([w["n"].to_numpy() for w in lists]), len(coded.dictionary))
+        (found, summary), at, out = values(coded.dictionary, counts.astype(np.int64)), 0, []
         for words in asked:
             out.append(pack(value=found.take(coded.indices.slice(at, len(words)))))
             at += len(words)
-        return pa.table({"chunk": rows["chunk"], "bucket": rows["bucket"], "answer": pa.array(out, pa.binary())})
+        return pa.table({"chunk": rows["chunk"], "bucket": rows["bucket"], "answer": pa.array(out, pa.binary()), "summary": pa.array([summary] + [None] * (len(out) - 1), pa.binary())})
 
     dealt = chunked.mapInArrow(deal, "chunk long, bucket int, words binary")
-    return dealt.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(answer, "chunk long, bucket int, answer binary")
+    return dealt.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(answer, "chunk long, bucket int, answer binary, summary binary")
 
 
 def answered(chunked: DataFrame, answers: DataFrame, finish: Callable[[Chunk, pa.Array], pa.Table], schema: str) -> DataFrame:
