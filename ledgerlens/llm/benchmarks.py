@@ -27,7 +27,7 @@ BLOCK, SPAN = 16, 4  # a window is SPAN blocks of BLOCK words; one starts at eve
 COSINE = 0.2
 MATCHED, ANSWERED = 0.7, 0.5  # least share of the passage's and of the answer's words, in order
 LEAST_WORDS = 8  # a shorter passage says too little to be recognised
-DOCS_AT_ONCE, BLOCKS_AT_ONCE = 1_000, 2_048
+DOCS_AT_ONCE, BLOCKS_AT_ONCE = 1_000, 512
 PASSAGES_AT_ONCE = 10_000  # benchmark passages that one pass over the documents looks for
 
 
@@ -57,7 +57,8 @@ def inverse_frequencies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(FEATURES + 1, np.int64)
         for ids, hashes, text in _slices(batches):
-            found[:FEATURES] += np.bincount(np.unique(text * FEATURES + feature(hashes)) % FEATURES, minlength=FEATURES)
+            pairs = np.sort((text * FEATURES + feature(hashes)).astype(np.int32))  # DOCS_AT_ONCE keeps them small
+            found[:FEATURES] += np.bincount(pairs[np.r_[True, pairs[1:] != pairs[:-1]][: len(pairs)]] % FEATURES, minlength=FEATURES)
             found[FEATURES] += len(ids)
         at = np.flatnonzero(found)
         yield pa.record_batch([pa.array(at), pa.array(found[at])], ["feature", "n"])
@@ -158,9 +159,15 @@ def find(docs: DataFrame, parts: DataFrame, idf: np.ndarray, id_col: str = "doc_
     answers = [np.array(r["answer"], np.int64).view(np.uint64) for r in items]
     asked = np.array([w @ space[f] for f, w in _vectors([r["words"] for r in items], idf)], np.float32).reshape(-1, RANK)
     ids = [r["item_id"] for r in items]
-    scaled = space * idf[:, None]
+    # Only words of the passages have a place in the latent space; row 0 is for all others.
+    placed = np.flatnonzero(space.any(axis=1))
+    scaled = np.r_[np.zeros((1, RANK), np.float32), space[placed] * idf[placed, None]]
+    row = np.zeros(FEATURES, np.int32)
+    row[placed] = np.arange(1, len(placed) + 1)
+    squares = idf**2
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = np.empty((BLOCKS_AT_ONCE + SPAN, RANK), np.float32)
         for doc_ids, hashes, text in _slices(batches):
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
             start = np.searchsorted(text, text)  # first word of the word's text
@@ -170,7 +177,13 @@ def find(docs: DataFrame, parts: DataFrame, idf: np.ndarray, id_col: str = "doc_
                 to, most = min(len(block), at + BLOCKS_AT_ONCE), min(len(block), at + BLOCKS_AT_ONCE + SPAN - 1)
                 own = feature(hashes[ends[at] : ends[most]])
                 cuts = ends[at:most] - ends[at]
-                sums, norms = np.add.reduceat(scaled[own], cuts), np.add.reduceat(idf[own] ** 2, cuts)
+                norms = np.add.reduceat(squares[own], cuts)
+                grid = np.zeros((len(cuts), BLOCK), np.int32)
+                place = np.arange(len(own)) - np.repeat(cuts, np.diff(np.r_[cuts, len(own)]))
+                grid[np.cumsum(place == 0) - 1, place] = row[own]
+                sums = np.zeros((len(cuts), RANK), np.float32)
+                for column in grid.T:
+                    sums += np.take(scaled, column, axis=0, out=taken[: len(cuts)], mode="clip")
                 window, norm = sums[: to - at].copy(), norms[: to - at].copy()
                 for k in range(1, SPAN):
                     n = max(0, min(to, most - k) - at)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-PIECE = 1 << 21  # bytes that are hashed at a time
+PIECE = 1 << 16  # bytes that are hashed at a time; such arrays stay in a core's cache
 ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(ODD, -1, 1 << 64)
 
