@@ -71,8 +71,16 @@ def judge(urls: DataFrame, rules: list[Rule], target_col: str) -> DataFrame:
     targets = urls.select(F.col(target_col).alias("target")).where("target is not null").distinct()
     # Rules without a whole token wait under '', which every URL has.
     tokens = targets.select("target", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), F.split(F.lower("target"), SEPARATORS)))).alias("token"))
-    rows = [(i, r.regex(), r.verdict, r.label, r.tier, len(r.pattern), r.tokens() or [""]) for i, r in enumerate(rules)]
-    table_of_rules = spark.createDataFrame(rows, "id int, regex string, verdict string, label string, tier int, length int, tokens array<string>")
+    if not rules:
+        return targets.select("target", *[F.lit(None).cast(t).alias(c) for c, t in (("label", "string"), ("tier", "int"), ("verdict", "string"))]).limit(0)
+    rows = [
+        F.struct(
+            *[F.lit(v).alias(k) for k, v in (("id", i), ("regex", r.regex()), ("verdict", r.verdict), ("label", r.label), ("tier", r.tier), ("length", len(r.pattern)))],
+            F.array(*map(F.lit, r.tokens() or [""])).alias("tokens"),
+        )
+        for i, r in enumerate(rules)
+    ]
+    table_of_rules = spark.range(1).select(F.inline(F.array(*rows)))
     waiting = table_of_rules.select("*", F.explode("tokens").alias("token"))
     counts = tokens.join(small_side(waiting.select("token").distinct()), "token", "left_semi").groupBy("token").agg(F.count("*").alias("n"))
     rarest = waiting.join(counts, "token").groupBy("id").agg(F.min_by("token", F.struct("n", "token")).alias("token"), F.count("*").alias("found"), F.first(F.size("tokens")).alias("needed"))
