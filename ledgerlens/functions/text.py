@@ -6,6 +6,7 @@ inside whole-stage code generation with no Python per row.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from pyspark.sql import Column
@@ -31,7 +32,7 @@ def _accent_tables() -> tuple[str, str]:
     stroke or sharp s) are left alone, as NFD leaves them.
     """
     src, dst, marks = [], [], []
-    for cp in range(0x80, 0x10000):
+    for cp in range(0x80, sys.maxunicode + 1):
         ch = chr(cp)
         if 0xD800 <= cp <= 0xDFFF:
             continue
@@ -100,7 +101,3 @@ def lookup(mapping: dict[str, str], key: Column) -> Column:
     """Look a key up in a literal map; null when absent."""
     m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     return F.try_element_at(m, key)
-
-
-def in_list(values: list[str], c: Column) -> Column:
-    return c.isin(*values)

@@ -109,28 +109,17 @@ def kpis(facts: DataFrame, keys: Sequence[str] = ("tenant_id",)) -> DataFrame:
     return kpis_from_rollup(customer_rollup(facts, keys), keys)
 
 
-def kpis_approx(facts: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Per tenant KPIs with an approximate distinct customer count.
+def kpis_approx(facts: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Per tenant KPIs with an approximate distinct customer count, in one pass.
 
-    HyperLogLog++ gives the estimate in one pass. Tenants whose estimate is
-    small are recounted exactly over their own rows only (a pruned second
-    scan), so small counts are always exact.
+    A theta sketch of 2**log_entries entries is exact until it is full and
+    within about 1 % beyond that.
     """
-    approx = facts.groupBy("tenant_id").agg(
+    return facts.groupBy("tenant_id").agg(
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"),
         F.count(F.lit(1)).alias("orders"),
         F.coalesce(F.avg("amount"), F.lit(0.0)).alias("avg_order_value"),
-        F.approx_count_distinct("user_id", rsd).alias("_approx"),
-    )
-    small = approx.filter(F.col("_approx") < exact_below).select("tenant_id")
-    exact = (
-        facts.join(F.broadcast(small), "tenant_id", "left_semi")
-        .groupBy("tenant_id")
-        .agg(F.count_distinct("user_id").alias("_exact"))
-    )
-    return approx.join(exact, "tenant_id", "left").select(
-        "tenant_id", "revenue", "orders", "avg_order_value",
-        F.coalesce("_exact", "_approx").cast("bigint").alias("unique_customers_approx"),
+        F.expr(f"theta_sketch_estimate(theta_sketch_agg(user_id, {log_entries}))").cast("bigint").alias("unique_customers_approx"),
     )
 
 

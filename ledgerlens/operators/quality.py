@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+
+from ledgerlens.operators.sizing import checked_broadcast
 from pyspark.sql import types as T
 
 from ledgerlens.functions import dictionaries as D
@@ -180,30 +182,22 @@ def iqr_outliers(facts: DataFrame, keys: Sequence[str] = ("tenant_id",), columns
     return out.select(*grp, "n", "q1", "q3", "lower", "upper", F.col("outliers").cast("bigint"))
 
 
-# Below this many values a group's quartiles are computed exactly: the sketch
-# returns the value at position ceil(p*n)-1 rather than floor(p*n), a gap that
-# is within 1 % of n only from about a hundred values on.
-APPROX_MIN_VALUES = 200
-
-
 def iqr_outliers_approx(facts: DataFrame, keys: Sequence[str] = ("tenant_id",), columns: Sequence[str] = OUTLIER_COLUMNS,
                         accuracy: int = 10_000) -> DataFrame:
     """Quartiles from `percentile_approx` (rank error about n/accuracy); outliers counted exactly.
 
-    Small groups get exact quartiles from their (small) histogram instead.
+    The shares lie a trace above the quartiles, so that the sketch returns the
+    value at position floor(p*n), as the exact form does.
     """
     keys = list(keys)
     grp = keys + ["column_name"]
     vals = _long_values(facts, keys, columns).persist(StorageLevel.MEMORY_AND_DISK)
-    sketch = vals.groupBy(*grp).agg(
+    q = vals.groupBy(*grp).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [0.25, 0.75], accuracy).alias("_q"),
+        F.percentile_approx("v", [0.25 + 1e-9, 0.75 + 1e-9], accuracy).alias("_q"),
     )
-    small = sketch.filter(F.col("n") < APPROX_MIN_VALUES).select(*grp)
-    _, exact = _exact_quartiles(vals.join(F.broadcast(small), grp, "left_semi"), grp)
-    q = sketch.join(exact.select(*grp, F.col("q1").alias("_e1"), F.col("q3").alias("_e3")), grp, "left")
-    b = q.select(*grp, "n", *_bounds(F.coalesce("_e1", F.col("_q")[0]), F.coalesce("_e3", F.col("_q")[1])))
-    counted = vals.join(F.broadcast(b.select(*grp, "lower", "upper")), grp).groupBy(*grp).agg(
+    b = checked_broadcast(q.select(*grp, "n", *_bounds(F.col("_q")[0], F.col("_q")[1])))
+    counted = vals.join(b.select(*grp, "lower", "upper"), grp).groupBy(*grp).agg(
         F.count_if((F.col("v") < F.col("lower")) | (F.col("v") > F.col("upper"))).alias("outliers")
     )
     return b.join(counted, grp, "left").select(

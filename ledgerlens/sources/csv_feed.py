@@ -52,32 +52,32 @@ def map_file_headers(headers: list[str], use_aliases: bool = False) -> HeaderRep
 
 
 def read_csv_feed(spark: SparkSession, path: str, upload_id: int, tenant_id: int,
-                  use_aliases: bool = False) -> tuple[DataFrame, HeaderReport]:
-    """Feed rows of one CSV export file and the report of its header mapping.
+                  use_aliases: bool = False, multi_line: bool = False) -> tuple[DataFrame, HeaderReport]:
+    """Feed rows of one CSV export (a file, or a folder of its parts) and the report of its header mapping.
 
     `line_no` numbers the data rows from 2 (the first line after the header)
-    in file order: rows are counted per input split (splits follow the file
-    order), and each split's offset is added, so no task numbers more than
-    its own split. Values keep their text exactly as written.
+    by file name and position: rows are counted per piece of a file, and each
+    piece's offset is added, so no task numbers more than its own. Values keep
+    their text; quotes inside quotes are doubled. Set `multi_line` if quoted
+    text may hold line breaks: each file is then read by one task.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, mode="PERMISSIVE", escape='"', multiLine=multi_line).csv(path)
     report = map_file_headers(raw.columns, use_aliases)
     by_canon = {canon: header for header, canon in report.mapping.items()}
     cols = [
         (F.col(f"`{by_canon[c]}`") if c in by_canon else F.lit(None)).cast("string").alias(c) for c in FEED_COLUMNS
     ]
-    tagged = raw.withColumn("_part", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
-    # monotonically_increasing_id keeps the row's index within its split in the low 33 bits
-    index = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).orderBy("_part").collect()
+    tagged = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block")) \
+        .withColumn("_id", F.monotonically_increasing_id())
+    pieces = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")).orderBy("_file", "_block").collect()
     offsets, start = [], 0
-    for r in sizes:
-        offsets.append((r["_part"], start))
+    for r in pieces:
+        offsets.append((r["_file"], r["_block"], r["_first"], start))
         start += r["_n"]
-    starts = spark.createDataFrame(offsets, "_part int, _start long")
-    out = tagged.join(F.broadcast(starts), "_part").select(
+    starts = spark.createDataFrame(offsets, "_file string, _block long, _first long, _start long")
+    out = tagged.join(F.broadcast(starts), ["_file", "_block"]).select(
         F.lit(upload_id).cast("bigint").alias("upload_id"),
-        (F.col("_start") + index + 2).cast("bigint").alias("line_no"),
+        (F.col("_start") + F.col("_id") - F.col("_first") + 2).cast("bigint").alias("line_no"),
         F.lit(tenant_id).cast("bigint").alias("tenant_id"), *cols,
     )
     return out, report

@@ -20,8 +20,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.operators.sizing import checked_broadcast
 
@@ -30,6 +30,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.schemas: dict[str, StructType] = {}  # of what was written, since folder names don't keep types
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -41,18 +42,19 @@ class Warehouse:
         return p.getFileSystem(conf).exists(p)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read.schema(self.schemas[name]) if name in self.schemas else self.spark.read
+        return reader.parquet(self.path(name))
 
     def read_or_empty(self, name: str, schema) -> DataFrame:
         """The table, or an empty frame of `schema` while no rows were ever written."""
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(name))
-        except AnalysisException:
+        if not self.exists(name):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     # ------------------------------------------------------------ writers
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        self.schemas[name] = df.schema
         w = df.write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -60,6 +62,7 @@ class Warehouse:
 
     def overwrite_partitions(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace exactly the partitions present in `df` (dynamic partition overwrite)."""
+        self.schemas[name] = df.schema
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
 
@@ -68,7 +71,7 @@ class Warehouse:
         # REBALANCE groups rows by output partition but lets AQE split a hot
         # (tenant, month) across several writers instead of one huge task.
         out = facts.withColumn("event_month", month).hint("rebalance", "tenant_id", "load_id", "event_month")
-        self.overwrite_partitions(name, out.sortWithinPartitions("order_date", "transaction_id"),
+        self.overwrite_partitions(name, out.sortWithinPartitions("tenant_id", "load_id", "event_month", "order_date", "transaction_id"),
                                   ["tenant_id", "load_id", "event_month"])
 
     def log_runs(self, runs: DataFrame, status: str | None = None, seq: int = 0) -> None:

@@ -38,3 +38,25 @@ def test_round_trip_keeps_text_and_order(spark, tmp_path):
     assert [g[1] for g in got] == [f"T{i:03d}" for i in range(25)]
     assert {(g[2], g[3], g[5]) for g in got} == {("01234", " Paris ", "Desk, oak")}
     assert {g[4] for g in got} <= {None, ""}
+
+
+def test_quotes_line_breaks_and_several_files(spark, tmp_path):
+    # Made-up file parts of different sizes; the optional column `tier` is missing.
+    columns = [c for c in FEED_COLUMNS if c != "tier"]
+    quoted = 'Desk ""Oak"", big\nand wide'
+    for part, n in (("a.csv", 3), ("b.csv", 400)):
+        lines = [",".join(f'"{quoted}"' if c == "product_name" else f"{part}{i}" for c in columns) for i in range(n)]
+        (tmp_path / part).write_text("\n".join([",".join(columns), *lines]) + "\n")
+    feed, report = read_csv_feed(spark, str(tmp_path), 1, 2, multi_line=True)
+    assert report.missing_required == ["tier"]
+    rows = sorted(feed.collect(), key=lambda r: r["line_no"])
+    assert [r["transaction_id"] for r in rows] == [f"a.csv{i}" for i in range(3)] + [f"b.csv{i}" for i in range(400)]
+    assert {r["product_name"] for r in rows} == {quoted.replace('""', '"')} and {r["tier"] for r in rows} == {None}
+
+
+def test_approximate_forms_need_no_small_case(spark):
+    from ledgerlens.operators.analytics import kpis_approx
+
+    sizes = {1: 1, 2: 99, 3: 5_000}
+    facts = spark.createDataFrame([(t, f"u{i}", 1.0) for t, n in sizes.items() for i in range(n)], "tenant_id long, user_id string, amount double")
+    assert {r.tenant_id: r.unique_customers_approx for r in kpis_approx(facts).collect()} == sizes
