@@ -16,8 +16,13 @@ from ledgerlens.llm.store import saved, table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the current quality policy."""
-    return quality.ledger(docs, into="__quality").where(quality.passes("v2", F.col("__quality.failed"))).drop("__quality")
+    """Documents that pass the current quality policy.
+
+    The ledger is written first: a filter right on it would be pushed below
+    the measurements and repeat them for every rule.
+    """
+    measured = saved(quality.ledger(docs, into="__quality"), "ledger")
+    return measured.where(quality.passes("v2", F.col("__quality.failed"))).drop("__quality")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
