@@ -109,32 +109,38 @@ def latent_space(parts: DataFrame, idf: np.ndarray) -> np.ndarray:
     """The leading right singular vectors (FEATURES x RANK) of the passages' TF-IDF matrix A.
 
     Randomised subspace iteration: Spark sums A'(A Q) over the passages, and
-    only the thin matrix Q is made orthogonal here.
+    only the thin matrix Q, with a row for each word in use, is made orthogonal here.
     """
-    width = RANK + EXTRA
-    basis = np.random.default_rng(3).standard_normal((FEATURES, width)).astype(np.float32)
+    hashed = parts.select(F.explode("words").alias("word")).select((F.shiftrightunsigned("word", 8) % FEATURES).alias("feature"))
+    used = np.unique([0, *(r["feature"] for r in hashed.distinct().collect())])  # FEATURES at most
+    row = np.zeros(FEATURES, np.int32)
+    row[used] = np.arange(len(used))
+    basis = np.random.default_rng(3).standard_normal((len(used), RANK + EXTRA)).astype(np.float32)
     for _ in range(3):
+        width = basis.shape[1]
 
         def product(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((FEATURES, width), np.float32)
+            total = np.zeros_like(basis)
             for b in batches:
                 for found, weight in _vectors(b.column(0).to_pylist(), idf):
-                    total[found] += weight[:, None] * (weight @ basis[found])
+                    total[row[found]] += weight[:, None] * (weight @ basis[row[found]])
             at = np.flatnonzero(total.any(axis=1))
-            yield pa.record_batch([pa.array(at), pa.FixedSizeListArray.from_arrays(total[at].ravel(), width).cast(pa.list_(pa.float32()))], ["feature", "row"])
+            yield pa.record_batch([pa.array(at), pa.FixedSizeListArray.from_arrays(total[at].ravel(), width).cast(pa.list_(pa.float32()))], ["at", "row"])
 
         def add(rows: pa.Table) -> pa.Table:
-            at, where = np.unique(rows["feature"].to_numpy(), return_inverse=True)
+            at, where = np.unique(rows["at"].to_numpy(), return_inverse=True)
             total = np.zeros((len(at), width), np.float32)
             np.add.at(total, where, rows["row"].combine_chunks().flatten().to_numpy().reshape(-1, width))
-            return pa.table({"features": [at.tobytes()], "rows": [total.tobytes()]})
+            return pa.table({"at": [at.tobytes()], "rows": [total.tobytes()]})
 
-        sums = parts.select("words").mapInArrow(product, "feature long, row array<float>")
-        basis = np.zeros((FEATURES, width), np.float32)
-        for r in sums.groupBy(F.pmod("feature", F.lit(16)).alias("part")).applyInArrow(add, "features binary, rows binary").collect():
-            basis[np.frombuffer(r["features"], np.int64)] = np.frombuffer(r["rows"], np.float32).reshape(-1, width)
+        sums = parts.select("words").mapInArrow(product, "at long, row array<float>")
+        basis = np.zeros_like(basis)
+        for r in sums.groupBy(F.pmod("at", F.lit(16)).alias("part")).applyInArrow(add, "at binary, rows binary").collect():
+            basis[np.frombuffer(r["at"], np.int64)] = np.frombuffer(r["rows"], np.float32).reshape(-1, width)
         basis, sizes, _ = np.linalg.svd(basis, full_matrices=False)
-    return np.ascontiguousarray(basis[:, :RANK] * (sizes[:RANK] > 1e-6 * max(sizes[0], 1e-9)))
+    space = np.zeros((FEATURES, RANK), np.float32)
+    space[used, : min(RANK, basis.shape[1])] = basis[:, :RANK] * (sizes[:RANK] > 1e-6 * max(sizes[0], 1e-9))
+    return space
 
 
 def common_share(words: np.ndarray, within: np.ndarray) -> float:
