@@ -162,6 +162,7 @@ def find(docs: DataFrame, parts: DataFrame, idf: np.ndarray, id_col: str = "doc_
     space = latent_space(parts, idf)
     items = parts.collect()  # PASSAGES_AT_ONCE at most
     words = [np.array(r["words"], np.int64).view(np.uint64) for r in items]
+    listed = [w.tolist() for w in words]
     answers = [np.array(r["answer"], np.int64).view(np.uint64) for r in items]
     asked = np.array([w @ space[f] for f, w in _vectors([r["words"] for r in items], idf)], np.float32).reshape(-1, RANK)
     ids = [r["item_id"] for r in items]
@@ -200,12 +201,20 @@ def find(docs: DataFrame, parts: DataFrame, idf: np.ndarray, id_col: str = "doc_
                 # What lies outside the latent space bounds the cosine: most windows go here.
                 near = np.flatnonzero(np.sqrt((window**2).sum(axis=1)) >= COSINE * length)
                 cosine = window[near] @ asked.T / length[near, None]
+                window_of = -1
                 for i, j in zip(*np.nonzero(cosine >= COSINE)):
-                    first, doc = at + near[i], of[at + near[i]]
-                    low, high = np.searchsorted(of, [doc, doc + 1])
-                    seen = hashes[ends[max(low, first - 1)] : ends[min(high, first + SPAN + 2)]]
-                    found = (common_share(words[j], seen), common_share(answers[j], seen), float(cosine[i, j]))
-                    if found[0] >= MATCHED and found[1] >= ANSWERED:
+                    if i != window_of:
+                        window_of, first, doc = i, at + near[i], of[at + near[i]]
+                        low, high = np.searchsorted(of, [doc, doc + 1])
+                        seen = hashes[ends[max(low, first - 1)] : ends[min(high, first + SPAN + 2)]]
+                        present = set(seen.tolist())
+                    # No order of words can give more matches than there are words present.
+                    if sum(map(present.__contains__, listed[j])) < MATCHED * len(listed[j]) - 1e-6:
+                        continue
+                    matched = common_share(words[j], seen)
+                    answered = common_share(answers[j], seen) if matched >= MATCHED else 0
+                    if answered >= ANSWERED:
+                        found = (matched, answered, float(cosine[i, j]))
                         best[doc, j] = max(found, best.get((doc, j), found))
             rows = [(doc_ids[int(d)].as_py(), ids[j], c, m, a) for (d, j), (m, a, c) in best.items()]
             yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate([pa.int64()] * 2 + [pa.float64()] * 3)], ["doc_id", "item_id", "cosine", "matched", "answered"])
