@@ -20,14 +20,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 12 << 20  # text of a chunk; a longer document has one for itself
+CHUNK_BYTES = 6 << 20  # text of a chunk; a longer document has one for itself
+PACKING = 6  # zstd level; smaller chunks repeat more words, closer packing makes up for that
 SCHEMA = "chunk long, counted long, docs binary, places binary, lists array<binary>"
 
 
 def pack(**columns: pa.Array) -> bytes:
     """Columns of equal length as one compressed buffer."""
     batch, sink = pa.record_batch(list(columns.values()), list(columns)), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=PACKING))) as out:
         out.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
@@ -128,6 +129,7 @@ def resolve(chunked: DataFrame, buckets: int, values: Callable[[pa.Array, np.nda
                 yield pa.record_batch([pa.array([chunk] * len(lists)), pa.array(range(len(lists)), pa.int32()), lists.values], ["chunk", "bucket", "words"])
 
     def answer(rows: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # what the last bucket left; workers outlive their tasks
         lists = [unpack(w) for w in rows["words"].to_pylist()]
         asked = [w["word"].combine_chunks() for w in lists]
         coded = pa.chunked_array(asked, pa.binary()).combine_chunks().dictionary_encode()
@@ -146,6 +148,7 @@ def answered(chunked: DataFrame, answers: DataFrame, finish: Callable[[Chunk, pa
     """`finish` applied to every chunk and the values of its distinct words."""
 
     def run(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         own = Chunk.of(chunk.to_pylist()[0])
         values = [(b, unpack(a)["value"].combine_chunks()) for b, a in zip(found["bucket"].to_pylist(), found["answer"].to_pylist())]
         return finish(own, own.in_order(values))
