@@ -18,11 +18,12 @@ from ledgerlens.llm.store import saved, table
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the current quality policy.
 
-    The ledger is written first: a filter right on it would be pushed below
-    the measurements and repeat them for every rule.
+    The verdict goes through `explode_outer`, one row for one: a filter right on
+    the ledger would be pushed below the measurements and repeat them for every rule.
     """
-    measured = saved(quality.ledger(docs, into="__quality"), "ledger")
-    return measured.where(quality.passes("v2", F.col("__quality.failed"))).drop("__quality")
+    measured = quality.ledger(docs, into="__quality")
+    judged = measured.withColumn("__failed", F.explode_outer(F.array("__quality.failed")))
+    return judged.where(quality.passes("v2", F.col("__failed"))).drop("__quality", "__failed")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
