@@ -1,16 +1,18 @@
-"""Benchmark passages in documents, also reworded ones, by latent semantic retrieval.
-
-Benchmark passages and documents become TF-IDF vectors over hashed words. A
-randomised singular value decomposition, its products computed by Spark over
-the benchmark's passages, gives a latent space of few dimensions. Overlapping
-windows of every document are compared with the passages there by cosine, and
-what comes near is checked word by word: the longest common subsequence must
-hold most of the passage, and the answer must be present too.
+"""Benchmark passages in documents, also reworded ones.
+
+Documents are read in overlapping windows. A window that holds most words of a
+passage holds one of its rarest, so those lead to every passage that could be
+there, however many are looked for. What they lead to is checked word by word:
+the longest common subsequence must hold most of the passage, and the answer
+must be present too. How alike passage and window are is given as their cosine
+in a latent space of few dimensions, from a randomised singular value
+decomposition whose products Spark computes over the benchmark's passages.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,6 @@ FEATURES = 1 << 16  # hashed words of a vector
 RANK = 128  # dimensions of the latent space
 EXTRA = 16  # random directions beyond the rank, for accuracy
 BLOCK, SPAN = 16, 4  # a window is SPAN blocks of BLOCK words; one starts at every block
-COSINE = 0.2
 MATCHED, ANSWERED = 0.7, 0.5  # least share of the passage's and of the answer's words, in order
 LEAST_WORDS = 8  # a shorter passage says too little to be recognised
 DOCS_AT_ONCE, BLOCKS_AT_ONCE = 1_000, 512
@@ -157,6 +158,12 @@ def common_share(words: np.ndarray, within: np.ndarray) -> float:
     return 1 - row.bit_count() / len(words)
 
 
+def rarest(words: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The passage's rarest words, one more than may be absent where MATCHED of it is found."""
+    absent = len(words) - ceil(MATCHED * len(words) - 1e-6)
+    return np.unique(words[np.argsort(-idf[feature(words)], kind="stable")[: absent + 1]])
+
+
 def find(docs: DataFrame, parts: DataFrame, idf: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """`doc_id`, `item_id`, `cosine`, `matched` and `answered` for each benchmark item found in a document."""
     space = latent_space(parts, idf)
@@ -171,40 +178,39 @@ def find(docs: DataFrame, parts: DataFrame, idf: np.ndarray, id_col: str = "doc_
     scaled = np.r_[np.zeros((1, RANK), np.float32), space[placed] * idf[placed, None]]
     row = np.zeros(FEATURES, np.int32)
     row[placed] = np.arange(1, len(placed) + 1)
-    squares = idf**2
+    # Rare words in order, and the passage of each.
+    rare = [rarest(w, idf) for w in words]
+    keys, owner = np.concatenate([np.empty(0, np.uint64), *rare]), np.repeat(np.arange(len(rare)), [len(r) for r in rare])
+    order = np.argsort(keys, kind="stable")
+    keys, owner = keys[order], owner[order]
+    marked = np.zeros(FEATURES, bool)
+    marked[feature(keys)] = True
+
+    def likeness(window: np.ndarray, j: int) -> float:
+        latent = scaled[row[feature(window)]].sum(axis=0)
+        return float(latent @ asked[j] / max(1e-9, np.linalg.norm(latent) * np.linalg.norm(asked[j])))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = np.empty((BLOCKS_AT_ONCE + SPAN, RANK), np.float32)
         for doc_ids, hashes, text in _slices(batches):
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
             start = np.searchsorted(text, text)  # first word of the word's text
             block = np.flatnonzero((np.arange(len(text)) - start) % BLOCK == 0)
             ends, of = np.r_[block, len(text)], text[block]
             for at in range(0, len(block), BLOCKS_AT_ONCE):
-                to, most = min(len(block), at + BLOCKS_AT_ONCE), min(len(block), at + BLOCKS_AT_ONCE + SPAN - 1)
-                own = feature(hashes[ends[at] : ends[most]])
-                cuts = ends[at:most] - ends[at]
-                norms = np.add.reduceat(squares[own], cuts)
-                grid = np.zeros((len(cuts), BLOCK), np.int32)
-                place = np.arange(len(own)) - np.repeat(cuts, np.diff(np.r_[cuts, len(own)]))
-                grid[np.cumsum(place == 0) - 1, place] = row[own]
-                sums = np.zeros((len(cuts), RANK), np.float32)
-                for column in grid.T:
-                    sums += np.take(scaled, column, axis=0, out=taken[: len(cuts)], mode="clip")
-                window, norm = sums[: to - at].copy(), norms[: to - at].copy()
-                for k in range(1, SPAN):
-                    n = max(0, min(to, most - k) - at)
-                    same = of[at : at + n] == of[at + k : at + k + n]
-                    window[:n] += sums[k : k + n] * same[:, None]
-                    norm[:n] += norms[k : k + n] * same
-                length = np.sqrt(np.maximum(norm, 1e-9))
-                # What lies outside the latent space bounds the cosine: most windows go here.
-                near = np.flatnonzero(np.sqrt((window**2).sum(axis=1)) >= COSINE * length)
-                cosine = window[near] @ asked.T / length[near, None]
+                own = hashes[ends[at] : ends[min(len(block), at + BLOCKS_AT_ONCE)]]
+                hit = np.flatnonzero(marked[feature(own)])
+                low, high = (np.searchsorted(keys, own[hit], side) for side in ("left", "right"))
+                n = high - low
+                passage = owner[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                within = np.repeat(np.searchsorted(ends, ends[at] + hit, "right") - 1, n)
+                # Each window is read with a block before it and two after it.
+                firsts = within[:, None] + 1 - np.arange(SPAN + 3)
+                same = (firsts >= 0) & (of[np.clip(firsts, 0, len(of) - 1)] == of[within][:, None]) & (firsts < len(of))
                 window_of = -1
-                for i, j in zip(*np.nonzero(cosine >= COSINE)):
-                    if i != window_of:
-                        window_of, first, doc = i, at + near[i], of[at + near[i]]
+                for pair in np.unique((firsts * len(ids) + passage[:, None])[same]).tolist():
+                    first, j = divmod(pair, len(ids))
+                    if first != window_of:
+                        window_of, doc = first, of[first]
                         low, high = np.searchsorted(of, [doc, doc + 1])
                         seen = hashes[ends[max(low, first - 1)] : ends[min(high, first + SPAN + 2)]]
                         present = set(seen.tolist())
@@ -214,7 +220,7 @@ def find(docs: DataFrame, parts: DataFrame, idf: np.ndarray, id_col: str = "doc_
                     matched = common_share(words[j], seen)
                     answered = common_share(answers[j], seen) if matched >= MATCHED else 0
                     if answered >= ANSWERED:
-                        found = (matched, answered, float(cosine[i, j]))
+                        found = (matched, answered, likeness(hashes[ends[first] : ends[min(high, first + SPAN)]], j))
                         best[doc, j] = max(found, best.get((doc, j), found))
             rows = [(doc_ids[int(d)].as_py(), ids[j], c, m, a) for (d, j), (m, a, c) in best.items()]
             yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate([pa.int64()] * 2 + [pa.float64()] * 3)], ["doc_id", "item_id", "cosine", "matched", "answered"])

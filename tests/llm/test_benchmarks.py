@@ -46,6 +46,16 @@ def test_planted_passages_are_found(spark, planted):
     assert {r.doc_id for r in clean.collect()} == set(docs) - {i for i, _ in got}
 
 
+def test_thousands_of_passages_are_found_word_for_word(spark):
+    rng = random.Random(4)
+    invented = ["".join(rng.choices("abcdefghiklmnoprstu", k=rng.randrange(3, 9))) for _ in range(20_000)]
+    text = lambda n: " ".join(invented[int(len(invented) * rng.random() ** 3)] for _ in range(n))
+    items = {i: text(rng.randrange(20, 60)) for i in range(4_000)}
+    docs = [(i, f"{text(rng.randrange(90))} {items[i]} {text(rng.randrange(90))}") for i in range(0, 4_000, 5)]
+    found = benchmarks.leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in docs}
+
+
 def test_empty_tables(spark, planted):
     items, docs, _ = planted
     left = spark.createDataFrame(list(docs.items())[:3], "doc_id long, text string")
