@@ -187,12 +187,14 @@ def _next_start(window: Window, at: int) -> int | None:
 
 
 def salvage(source, start: int, end: int) -> Iterator[dict]:
-    """Records that begin in [start, end) of an open file, and the gaps between them."""
+    """Records that begin in [start, end) of an open file, and the gaps that follow them.
+
+    A gap is reported where the record before it began, however far it reaches,
+    and one at the start of the file by the first range.
+    """
     window, at, bad = Window(source, start), start, None
     inside = start == 0  # else the range may begin within a record of the range before
-    while at < end or bad is not None:
-        if at >= source.size():
-            break
+    while at < source.size() and (at < end or inside):
         try:
             fields, stop = _read_one(window, at)
         except (ValueError, EOFError, zlib.error) as problem:

@@ -43,8 +43,8 @@ def test_damage_costs_only_the_damaged_records(plain, step):
         found = [r for at in range(0, len(data), step) for r in warc.salvage(source, at, at + step)]
         assert ids(found) == [i for i in range(40) if i not in lost]
         spans = sorted((r["start"], r["end"]) for r in found)
-        if step > len(data):  # records and gaps together cover the file
-            assert spans[0][0] == 0 and spans[-1][1] == len(data) and all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
+        # Records and gaps together cover the file.
+        assert spans[0][0] == 0 and spans[-1][1] == len(data) and all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
 
 
 def test_repeats_are_revisits(spark):
