@@ -20,8 +20,11 @@ from ledgerlens.llm.store import saved, small_side, table
 
 MASK = "[SECRET]"
 KEY = "[A-Za-z0-9+/_.@%~-]"
+OTHER = KEY.replace("[", "[^")
 LONG_WITH_DIGIT = rf"(?={KEY}*[0-9]){KEY}{{12,}}"
 ASSIGNED = rf"=[\"']*{KEY}{{8,}}"
+# A run of key characters with what stands before it, and the padding of base64 after it.
+PIECE = rf"{OTHER}*{KEY}+(?:={{1,2}}+(?![\"']*{KEY}))?"
 # Names that secrets are assigned to, and names of things that only look like secrets.
 SECRET_NAMES = "api_key apikey auth bearer credential passwd password private_key pwd secret token".split()
 OTHER_NAMES = "asset build checksum commit digest etag file hash id img md5 order page ref revision sha1 sha256 src trace uuid version".split()
@@ -34,18 +37,33 @@ FEATURES = "length digits capitals symbols changes hexadecimal dictionary path a
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`doc_id`, `value`, `word` (with what is stuck to the value), `before` and `after` of every candidate."""
+    """`doc_id`, `value`, `word` (the value and the name stuck to it), `before` and `after` of every candidate.
+
+    What stands between white space can hold many, as in addresses and compact JSON.
+    """
     words = docs.select(F.col(id_col).alias("doc_id"), F.array_remove(F.split(F.col(text_col).cast("string"), BLANK), "").alias("words"))
     at = lambda all, i: F.coalesce(F.get(all, i), F.lit(""))
+    once = lambda value, use: F.transform(F.array(value), use)[0]  # computes `value` a single time
 
     def hits(all: Column) -> Column:
-        is_hit = lambda w, i: w.rlike(f"{LONG_WITH_DIGIT}|{ASSIGNED}") | ((F.length(w) >= 8) & at(all, i - 1).endswith("="))
-        beside = lambda w, i: F.when(is_hit(w, i), F.struct(w.alias("word"), F.concat_ws(" ", at(all, i - 2), at(all, i - 1)).alias("before"), at(all, i + 1).alias("after")))
-        return F.filter(F.transform(all, beside), lambda h: h.isNotNull())
+        named = lambda i: at(all, i - 1).endswith("=")
+        is_hit = lambda w, i: w.rlike(f"{LONG_WITH_DIGIT}|{ASSIGNED}") | ((F.length(w) >= 8) & named(i))
+
+        def within(w: Column, i: Column) -> Column:
+            def judged(pieces: Column) -> Column:
+                def one(piece: Column, k: Column) -> Column:
+                    name = F.when(piece.rlike(f"^{OTHER}*[=:]"), F.regexp_replace(at(pieces, k - 1), f"^{OTHER}+", "")).otherwise("")
+                    before = F.when(k < 2, F.concat_ws(" ", at(all, i - 2), at(all, i - 1))).otherwise("")
+                    found = F.struct(F.regexp_extract(piece, f"{KEY}+=*$", 0).alias("value"), F.concat(name, piece).alias("word"), before.alias("before"), at(all, i + 1).alias("after"))
+                    return F.when(piece.rlike(f"{LONG_WITH_DIGIT}|{ASSIGNED}") | (named(i) & piece.rlike(f"{KEY}{{8,}}")), found)
+
+                return F.filter(F.transform(pieces, one), lambda h: h.isNotNull())
+
+            return F.when(is_hit(w, i), once(F.regexp_extract_all(w, F.lit(PIECE), F.lit(0)), judged))
+
+        return F.flatten(F.filter(F.transform(all, within), lambda h: h.isNotNull()))
 
-    found = words.select("doc_id", F.explode(F.transform(F.array("words"), hits)[0]).alias("hit")).select("doc_id", "hit.*")
-    value = F.coalesce(*[F.nullif(F.regexp_extract("word", p, 1), F.lit("")) for p in (rf"=[\"']*({KEY}{{8,}}={{0,2}})", rf"({LONG_WITH_DIGIT}={{0,2}})", rf"({KEY}{{8,}}={{0,2}})")])
-    return found.withColumn("value", value).where("value is not null")
+    return words.select("doc_id", F.explode(once(F.col("words"), hits)).alias("hit")).select("doc_id", "hit.*")
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -64,9 +82,9 @@ def with_features(found: DataFrame) -> DataFrame:
         "changes": F.length(F.regexp_replace(kinds, r"(.)\1*", "x")) / F.length(value),
         "hexadecimal": flag(value.rlike("^([0-9a-f]+|[0-9A-F]+)$") & value.rlike("[A-Fa-f]")),
         "dictionary": share("|".join(sorted(DICTIONARY, key=len, reverse=True)), F.lower(value)),
-        "path": flag(F.col("word").rlike(r"://|^[^=]*/[^=]*/|\.[a-z]{2,5}[^a-zA-Z0-9]*$")),
+        "path": flag(F.col("word").rlike(r"://|^[^=:]*/[^=:]*/|\.[a-z]{2,5}[^a-zA-Z0-9]*$")),
         "address": flag(value.rlike(r"@[^@]*\.|^[0-9.:-]+$")),
-        "assigned": flag(F.col("word").contains("=") | F.col("before").rlike("[=:]$")),
+        "assigned": flag(F.col("word").rlike("[=:]") | F.col("before").rlike("[=:]$")),
         "quoted": flag(F.col("word").rlike("[\"']")),
         "secret_name": named(SECRET_NAMES),
         "other_name": named(OTHER_NAMES),
