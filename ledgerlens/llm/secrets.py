@@ -22,7 +22,7 @@ MASK = "[SECRET]"
 KEY = "[A-Za-z0-9+/_.@%~-]"
 OTHER = KEY.replace("[", "[^")
 LONG_WITH_DIGIT = rf"(?={KEY}*[0-9]){KEY}{{12,}}"
-ASSIGNED = rf"=[\"']*{KEY}{{8,}}"
+ASSIGNED = rf"[=:][\"']*{KEY}{{8,}}"
 # A run of key characters with what stands before it, and the padding of base64 after it.
 PIECE = rf"{OTHER}*{KEY}+(?:={{1,2}}+(?![\"']*{KEY}))?"
 # Names that secrets are assigned to, and names of things that only look like secrets.
@@ -46,7 +46,7 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     once = lambda value, use: F.transform(F.array(value), use)[0]  # computes `value` a single time
 
     def hits(all: Column) -> Column:
-        named = lambda i: at(all, i - 1).endswith("=")
+        named = lambda i: at(all, i - 1).rlike("[=:]$")
         is_hit = lambda w, i: w.rlike(f"{LONG_WITH_DIGIT}|{ASSIGNED}") | ((F.length(w) >= 8) & named(i))
 
         def within(w: Column, i: Column) -> Column:
@@ -102,8 +102,12 @@ def made_findings(spark: SparkSession, rows: int = LABELLED_ROWS) -> DataFrame:
     key = F.when(i % 3 == 0, F.substr(h("k"), F.lit(1), size(16, 64))).when(i % 3 == 1, F.substr(mixed, F.lit(1), size(14, 43))).otherwise(h("k").substr(1, 40))
     issued = F.concat(pick(["AKIA", "ASIA"], "i"), F.upper(F.regexp_replace(F.base64(F.unhex(h("i"))), "[^A-Za-z0-9]", "").substr(1, 16)))
     secret_name, other_name = pick(SECRET_NAMES, "s"), pick(OTHER_NAMES, "o")
+    # Passwords that people choose: made-up words, often with a number.
+    syllables = lambda salt: F.concat(*[pick("ba cor den fil gro hum jas kel lim mon nor pra quin ros sta tur vel wim".split(), f"{salt}{n}") for n in range(2)])
+    chosen = F.concat(F.initcap(syllables("u")), F.initcap(syllables("v")), F.when(i % 3 > 0, number("c", 9999)).otherwise(""))
+    plain = F.concat(syllables("w"), syllables("x"))
     word = pick([*DICTIONARY, "le", "und", "que", "of", "is"], "w")
-    secret = [F.concat(secret_name, F.lit(' = "'), key, F.lit('"')), F.concat(secret_name, F.lit("="), key), F.concat(secret_name, F.lit(": "), key), F.concat(word, F.lit(" "), issued)]
+    secret = [F.concat(secret_name, F.lit(' = "'), key, F.lit('"')), F.concat(secret_name, F.lit("="), key), F.concat(secret_name, F.lit(": "), key), F.concat(word, F.lit(" "), issued), F.concat(secret_name, pick(["=", ": ", ":"], "a"), chosen)]
     other = [
         F.concat(other_name, F.lit(" "), key),
         F.concat(other_name, F.lit("="), key),
@@ -113,6 +117,7 @@ def made_findings(spark: SparkSession, rows: int = LABELLED_ROWS) -> DataFrame:
         F.concat(word, F.lit(" "), F.rpad(number("a", 10**16), 16, "7")),
         F.concat(secret_name, F.lit("="), pick(["your_password_here", "changeme_default", "example_token_value", "test_user_password", "<password>your-secret"], "p")),
         F.concat_ws("_", word, pick(DICTIONARY, "x"), pick(DICTIONARY, "y"), number("a", 99)),
+        F.concat(pick([*OTHER_NAMES, *DICTIONARY], "n"), pick(["=", ": ", ":"], "a"), F.when(i % 3 == 0, chosen).otherwise(plain)),
         F.concat(F.lit("2024-0"), number("a", 9), F.lit("-1"), number("b", 9), F.lit("T1"), number("c", 9), F.lit(":30:00")),
     ]
     choose = lambda options: F.element_at(F.array(*options), (F.floor(i / 2) % len(options) + 1).cast("int"))
