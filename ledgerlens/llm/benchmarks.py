@@ -75,7 +75,8 @@ def passages(benchmark: DataFrame, idf: np.ndarray, id_col: str = "item_id", tex
     """Benchmark items in passages of a window's length, with their word hashes and those of the answer.
 
     Without an answer column, the text after the last question mark counts as
-    the answer, or else the last sentence.
+    the answer, or else the last sentence. `rest` is how many words of the item
+    follow the passage: as far as that, a document may have the answer.
     """
     answer = F.col(answer_col) if answer_col else F.regexp_extract(text_col, r"(?s)(?:.*[?]|.*[.!]\s|^)(\s*[^\s].*)$", 1)
 
@@ -89,13 +90,13 @@ def passages(benchmark: DataFrame, idf: np.ndarray, id_col: str = "item_id", tex
                     for at in range(0, max(1, len(words) - BLOCK), BLOCK * SPAN):
                         last = at + 2 * BLOCK * SPAN > len(words)
                         part = words[at:] if last and len(words) - at <= BLOCK * (SPAN + 1) else words[at : at + BLOCK * SPAN]
-                        out.append((item, part.view(np.int64).tolist(), wanted.view(np.int64).tolist() if at + len(part) == len(words) else []))
-            ids, words, wanted = zip(*out) if out else ((), (), ())
+                        out.append((item, part.view(np.int64).tolist(), wanted.view(np.int64).tolist(), len(words) - at - len(part)))
+            ids, words, wanted, rest = zip(*out) if out else ((), (), (), ())
             longs = pa.list_(pa.int64())
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(words, longs), pa.array(wanted, longs)], ["item_id", "words", "answer"])
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(words, longs), pa.array(wanted, longs), pa.array(rest, pa.int64())], ["item_id", "words", "answer", "rest"])
 
     rows = benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), answer.cast("binary").alias("answer"))
-    return rows.mapInArrow(cut, "item_id long, words array<long>, answer array<long>").where(F.size("words") >= LEAST_WORDS)
+    return rows.mapInArrow(cut, "item_id long, words array<long>, answer array<long>, rest long").where(F.size("words") >= LEAST_WORDS)
 
 
 def _vectors(words: list, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -172,7 +173,7 @@ def find(docs: DataFrame, parts: DataFrame, idf: np.ndarray, id_col: str = "doc_
     listed = [w.tolist() for w in words]
     answers = [np.array(r["answer"], np.int64).view(np.uint64) for r in items]
     asked = np.array([w @ space[f] for f, w in _vectors([r["words"] for r in items], idf)], np.float32).reshape(-1, RANK)
-    ids = [r["item_id"] for r in items]
+    ids, rest = [r["item_id"] for r in items], [r["rest"] for r in items]
     # Only words of the passages have a place in the latent space; row 0 is for all others.
     placed = np.flatnonzero(space.any(axis=1))
     scaled = np.r_[np.zeros((1, RANK), np.float32), space[placed] * idf[placed, None]]
@@ -212,13 +213,14 @@ def find(docs: DataFrame, parts: DataFrame, idf: np.ndarray, id_col: str = "doc_
                     if first != window_of:
                         window_of, doc = first, of[first]
                         low, high = np.searchsorted(of, [doc, doc + 1])
-                        seen = hashes[ends[max(low, first - 1)] : ends[min(high, first + SPAN + 2)]]
+                        begin, end = ends[max(low, first - 1)], ends[min(high, first + SPAN + 2)]
+                        seen = hashes[begin:end]
                         present = set(seen.tolist())
                     # No order of words can give more matches than there are words present.
                     if sum(map(present.__contains__, listed[j])) < MATCHED * len(listed[j]) - 1e-6:
                         continue
                     matched = common_share(words[j], seen)
-                    answered = common_share(answers[j], seen) if matched >= MATCHED else 0
+                    answered = common_share(answers[j], hashes[begin : min(ends[high], end + rest[j])]) if matched >= MATCHED else 0
                     if answered >= ANSWERED:
                         found = (matched, answered, likeness(hashes[ends[first] : ends[min(high, first + SPAN)]], j))
                         best[doc, j] = max(found, best.get((doc, j), found))

@@ -56,6 +56,13 @@ def test_thousands_of_passages_are_found_word_for_word(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in docs}
 
 
+def test_a_part_of_a_long_item_needs_the_answer_too(spark):
+    question, answer = prose(200), prose(6)
+    docs = [(1, f"{prose(30)} {question}? {answer} {prose(30)}"), (2, f"{prose(30)} {' '.join(question.split()[:64])} {prose(300)}")]
+    found = benchmarks.leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(5, f"{question}? {answer}")], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 5)]
+
+
 def test_empty_tables(spark, planted):
     items, docs, _ = planted
     left = spark.createDataFrame(list(docs.items())[:3], "doc_id long, text string")
