@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.store import saved, table
+from ledgerlens.llm.store import saved, small_side, table
 
 SEED = 42
 BITS = 64
@@ -203,6 +203,20 @@ def one_of_each_group(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id"
     return docs.join(gone, id_col, "left_anti")
 
 
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Exactly one row, that with the smallest id, of every group of near copies.
+
+    Rows are told apart by a number of their own, so ids may repeat or be null.
+    """
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    ids = rows.select(F.col("__row").alias("doc_id"), F.col(id_col).alias("id"))
+    groups = saved(near_duplicate_groups(rows, id_col="__row", text_col=text_col).join(ids, "doc_id"), "groups")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "doc_id"))["doc_id"]
+    kept = saved(groups.groupBy("component_id").agg(first.alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"), "kept")
+    copies = groups.join(small_side(kept), "component_id").select("doc_id", F.col("kept").alias("component_id"))
+    return one_of_each_group(rows, copies, "__row").drop("__row")
+
+
 def near_duplicates(spark, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document of `documents`, the fingerprint in hexadecimal."""
     groups = near_duplicate_groups(table(spark, data_dir, "documents"))

@@ -112,6 +112,14 @@ def test_odd_rows(spark):
     assert simhash.near_duplicate_groups(df.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (None, "k l m n o"), (None, "k l m n o"), (5, "x"), (7, "p q r s t"), (7, "x")]
+    df = spark.createDataFrame([(i, t, None, None) for i, t in rows], SCHEMA)
+    got = simhash.without_near_copies(df)
+    assert got.columns == df.columns
+    assert sorted((r.doc_id or 0, r.text) for r in got.collect()) == [(0, "k l m n o"), (1, "a b c d"), (5, "x"), (7, "p q r s t")]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).selectExpr("id as a", "id + 1 as b").union(spark.sql("select 500L, 500L union all select null, 7L"))
     got = components(links).collect()
