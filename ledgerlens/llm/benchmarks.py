@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.store import saved, small_side, table
-from ledgerlens.llm.tokens import Hasher
+from ledgerlens.llm.tokens import hashed_words
 
 FEATURES = 1 << 16  # hashed words of a vector
 RANK = 128  # dimensions of the latent space
@@ -28,22 +28,10 @@ EXTRA = 16  # random directions beyond the rank, for accuracy
 BLOCK, SPAN = 16, 4  # a window is SPAN blocks of BLOCK words; one starts at every block
 MATCHED, ANSWERED = 0.7, 0.5  # least share of the passage's and of the answer's words, in order
 LEAST_WORDS = 8  # a shorter passage says too little to be recognised
-DOCS_AT_ONCE, BLOCKS_AT_ONCE = 1_000, 512
+BLOCKS_AT_ONCE = 512
 PASSAGES_AT_ONCE = 10_000  # benchmark passages that one pass over the documents looks for
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """Ids, feature-ready word hashes and their text's index, for some documents at a time."""
-    hasher = Hasher()
-    for batch in batches:
-        for at in range(0, len(batch), DOCS_AT_ONCE):
-            part = batch.slice(at, DOCS_AT_ONCE)
-            texts = pa.concat_arrays([part.column(1).fill_null(b"")])
-            offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-            yield part.column(0), *hasher.words(data, (offsets[:-1] - offsets[0]).astype(np.int64))
-
-
 def feature(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(8)).astype(np.int64) % FEATURES
 
@@ -57,7 +45,7 @@ def inverse_frequencies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(FEATURES + 1, np.int64)
-        for ids, hashes, text in _slices(batches):
+        for ids, hashes, text in hashed_words(batches):
             pairs = np.sort((text * FEATURES + feature(hashes)).astype(np.int32))  # DOCS_AT_ONCE keeps them small
             found[:FEATURES] += np.bincount(pairs[np.r_[True, pairs[1:] != pairs[:-1]][: len(pairs)]] % FEATURES, minlength=FEATURES)
             found[FEATURES] += len(ids)
@@ -82,7 +70,7 @@ def passages(benchmark: DataFrame, idf: np.ndarray, id_col: str = "item_id", tex
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts, answers = (list(_slices([pa.record_batch([b.column(0), b.column(c)], ["id", "text"])])) for c in (1, 2))
+            texts, answers = (list(hashed_words([pa.record_batch([b.column(0), b.column(c)], ["id", "text"])])) for c in (1, 2))
             out = []
             for (ids, hashes, text), (_, known, of) in zip(texts, answers):
                 for i, item in enumerate(ids.to_pylist()):
@@ -192,7 +180,7 @@ def find(docs: DataFrame, parts: DataFrame, idf: np.ndarray, id_col: str = "doc_
         return float(latent @ asked[j] / max(1e-9, np.linalg.norm(latent) * np.linalg.norm(asked[j])))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, hashes, text in _slices(batches):
+        for doc_ids, hashes, text in hashed_words(batches):
             best: dict[tuple[int, int], tuple[float, float, float]] = {}
             start = np.searchsorted(text, text)  # first word of the word's text
             block = np.flatnonzero((np.arange(len(text)) - start) % BLOCK == 0)

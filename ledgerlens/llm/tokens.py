@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
+DOCS_AT_ONCE = 1_000
 PIECE = 1 << 16  # bytes that are hashed at a time; such arrays stay in a core's cache
 ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(ODD, -1, 1 << 64)
@@ -31,23 +35,40 @@ class Hasher:
 
     def words(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hash of every word in `data`, and the text it belongs to; `starts` has the texts' first bytes."""
-        hashes, texts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        at = 0
-        while at < len(data):
-            to = min(len(data), at + PIECE)
-            while to < len(data) and to > at and self.codes[data[to]] and self.codes[data[to - 1]]:
-                to -= 1  # don't cut a word
-            to = to if to > at else min(len(data), at + PIECE)
-            code = self.codes[data[at:to]]
+        values, texts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        length = 0  # bytes so far of a word that reaches the end of a piece
+        for at in range(0, len(data), PIECE):
+            code = self.codes[data[at : at + PIECE]]
             inside = code != 0
             edge = np.zeros(len(code) + 1, bool)
-            own = starts[np.searchsorted(starts, at) : np.searchsorted(starts, to)] - at
-            edge[own] = True
+            edge[starts[np.searchsorted(starts, at) : np.searchsorted(starts, at + len(code))] - at] = True
             begin = np.flatnonzero(inside & (edge[:-1] | ~np.r_[False, inside[:-1]]))
             end = np.flatnonzero(inside & (edge[1:] | ~np.r_[inside[1:], False])) + 1
             total = np.r_[np.uint64(0), np.cumsum(code * self.up[: len(code)])]
             value = (total[end] - total[begin]) * self.down[begin]
-            hashes.append(value ^ (value >> np.uint64(32)))
-            texts.append(np.searchsorted(starts, begin + at, "right") - 1)
-            at = to
-        return np.concatenate(hashes), np.concatenate(texts)
+            before = length
+            length = int(end[-1] - begin[-1]) if len(end) and end[-1] == len(code) else 0
+            if before and inside[0] and not edge[0]:  # goes on with the last word of the piece before
+                values[-1][-1:] += value[:1] * np.uint64(pow(ODD, before, 1 << 64))
+                length += before if length == len(code) else 0
+                value, begin = value[1:], begin[1:]
+            if len(value):
+                values.append(value)
+                texts.append(np.searchsorted(starts, begin + at, "right") - 1)
+        value = np.concatenate(values)
+        return value ^ (value >> np.uint64(32)), np.concatenate(texts)
+
+
+def hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ids (first column), word hashes and the index of each word's text, for some documents at a time.
+
+    The second column has the texts as bytes; null counts as empty.
+    """
+    hasher = Hasher()
+    for batch in batches:
+        for at in range(0, len(batch), DOCS_AT_ONCE):
+            part = batch.slice(at, DOCS_AT_ONCE)
+            texts = pa.concat_arrays([part.column(1).fill_null(b"")])
+            offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+            yield part.column(0), *hasher.words(data, (offsets[:-1] - offsets[0]).astype(np.int64))
