@@ -45,7 +45,7 @@ FACT_COLUMNS = [
 
 def ts_literal(ts: dt.datetime) -> Column:
     """A timestamp_ntz literal, independent of the session time zone."""
-    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return F.lit(ts.isoformat(" ")).cast("timestamp_ntz")
 
 
 def owner_candidates(tenant_users: DataFrame) -> DataFrame:

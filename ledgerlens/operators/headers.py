@@ -64,3 +64,10 @@ def map_headers_alias(headers: DataFrame) -> DataFrame:
 def upload_header_status(headers: DataFrame) -> DataFrame:
     """One row per upload: whether its headers carry every required name."""
     return map_headers(headers).groupBy("upload_id").agg(F.bool_and("upload_ok").alias("upload_ok"))
+
+
+def missing_names(headers: DataFrame) -> DataFrame:
+    """One row per upload: the required names that its headers lack, in the feed's column order."""
+    lacking = map_headers(headers).groupBy("upload_id").agg(F.first("missing_required").alias("_lacking"))
+    ordered = F.filter(F.array(*[F.lit(c) for c in FEED_COLUMNS]), lambda c: F.array_contains("_lacking", c))
+    return lacking.select("upload_id", ordered.alias("missing"))

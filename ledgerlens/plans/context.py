@@ -13,7 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.dictionaries import DRY_RUN_ROWS
 from ledgerlens.operators import facts as FX
+from ledgerlens.operators.positions import first_n
 from ledgerlens.operators.rules import evaluate_rules, learned_city_country
 from ledgerlens.sources.tables import Tables
 
@@ -43,6 +45,13 @@ class LoadContext:
         """All feed rows with upload attributes (unknown uploads keep nulls)."""
         return FX.attach_uploads(self.feed, self.uploads, self.owners)
 
+    @property
+    def audited(self) -> DataFrame:
+        """Feed rows that the raw audit holds: all rows of loaded uploads, the first 50,000 of failed ones."""
+        rows = self.feed.join(self.uploads.select("upload_id", "dry_run", "upload_ok"), "upload_id").filter("not dry_run")
+        kept = rows.filter("upload_ok").unionByName(first_n(rows.filter("not upload_ok"), DRY_RUN_ROWS))
+        return kept.drop("dry_run", "upload_ok")
+
     @property
     def loaded(self) -> DataFrame:
         """Raw feed rows of loaded uploads (not dry run, headers complete)."""

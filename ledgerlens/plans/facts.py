@@ -11,7 +11,9 @@ from ledgerlens.operators import facts as FX
 from ledgerlens.operators.headers import map_headers, map_headers_alias
 from ledgerlens.operators.rules import flag_column
 from ledgerlens.plans.context import LoadContext
+from ledgerlens.session import new_run_dir
 from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.warehouse import Warehouse
 
 RULE_OUTPUT = ["upload_id", "line_no", "tenant_id", "transaction_id"]
 
@@ -55,14 +57,22 @@ def issue_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     return LoadContext(spark, data_dir).flagged.select(*RULE_OUTPUT, "issues", "severity", "is_issue")
 
 
+def _written(ctx: LoadContext, name: str, rows: DataFrame) -> DataFrame:
+    wh = Warehouse(ctx.spark, new_run_dir(ctx.spark, name))
+    wh.write_facts(name, rows, ctx.tables.uploads.select("tenant_id"))
+    return wh.read(name).drop("event_month")
+
+
 def fact_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows that break no rule."""
-    return LoadContext(spark, data_dir).clean.drop("issues", "severity", "is_issue")
+    """Typed rows that break no rule, written by tenant and month."""
+    ctx = LoadContext(spark, data_dir)
+    return _written(ctx, "facts_clean", ctx.clean.drop("issues", "severity", "is_issue"))
 
 
 def fact_issue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows that break at least one rule, with their issue lists."""
-    return LoadContext(spark, data_dir).issue.drop("is_issue")
+    """Typed rows that break at least one rule, with their issue lists, written by tenant and month."""
+    ctx = LoadContext(spark, data_dir)
+    return _written(ctx, "facts_issue", ctx.issue.drop("is_issue"))
 
 
 def _rule(code: str):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import issues as I
+from ledgerlens.plans.context import LoadContext
 from ledgerlens.sources.tables import Tables
 
 PAGE_TENANT = 1
@@ -28,13 +29,13 @@ def latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw and issue transactions per tenant, clean remainder and issue share."""
     t = Tables(spark, data_dir)
-    return I.overview(t.txn_feed, t.issue_log)
+    return I.overview(LoadContext(spark, data_dir).audited, t.issue_log)
 
 
 def issues_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct transactions per severity with share of raw transactions."""
     t = Tables(spark, data_dir)
-    return I.by_severity(t.txn_feed, t.issue_log)
+    return I.by_severity(LoadContext(spark, data_dir).audited, t.issue_log)
 
 
 def issues_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def issues_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct transactions affected by each rule per tenant."""
     t = Tables(spark, data_dir)
-    return I.rule_impact(t.txn_feed, t.issue_log)
+    return I.rule_impact(LoadContext(spark, data_dir).audited, t.issue_log)
 
 
 def issues_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def top_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top eight rules by affected transactions with severity, occurrences and message."""
     t = Tables(spark, data_dir)
-    return I.top_issues(t.txn_feed, t.issue_log, t.findings_log)
+    return I.top_issues(LoadContext(spark, data_dir).audited, t.issue_log, t.findings_log)
 
 
 def issues_by_column_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
-from ledgerlens.functions.dictionaries import RULE_COLUMNS
+from ledgerlens.functions.dictionaries import FEED_COLUMNS, RULE_COLUMNS
+from ledgerlens.plans.facts_sql import trim_ws
 
-_RAW = "raw AS (SELECT tenant_id, count(DISTINCT coalesce(transaction_id, '')) AS raw_ids FROM txn_feed GROUP BY tenant_id)"
+_NAME = f"regexp_replace(lower({trim_ws('header')}), '[ .\\-]', '_', 'g')"
+_RAW = f"""complete AS (
+  SELECT upload_id FROM upload_headers WHERE {_NAME} IN ({", ".join(f"'{c}'" for c in FEED_COLUMNS)})
+  GROUP BY upload_id HAVING count(DISTINCT {_NAME}) = {len(FEED_COLUMNS)}
+),
+numbered AS (
+  SELECT f.tenant_id, f.transaction_id, f.upload_id IN (SELECT upload_id FROM complete) AS whole,
+    row_number() OVER (PARTITION BY f.upload_id ORDER BY f.line_no) AS r
+  FROM txn_feed f JOIN uploads u USING (upload_id) WHERE NOT u.dry_run
+),
+raw AS (
+  SELECT tenant_id, count(DISTINCT coalesce(transaction_id, '')) AS raw_ids FROM numbered WHERE whole OR r <= 50000 GROUP BY tenant_id
+)"""
 _OV = f"""WITH {_RAW},
 iss AS (SELECT tenant_id, count(DISTINCT coalesce(transaction_id, '')) AS issue_ids FROM issue_log GROUP BY tenant_id),
 ov AS (

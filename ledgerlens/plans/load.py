@@ -3,9 +3,8 @@
 Every upload of a batch is processed in one set of Spark jobs instead of a
 loop over files. An upload is evaluated on its own (duplicates and the
 learned city map see only that upload), as a load of that single file
-would. Loads replace their tenant's facts: each load writes its own
-(tenant, run) partitions and the run log names the tenant's current load,
-which is the tenant's last upload in arrival order (received_at, then id).
+would. A load replaces its tenant's facts, so only those of the tenant's last
+upload in arrival order (received_at, then id) are written.
 """
 
 from __future__ import annotations
@@ -13,19 +12,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dictionaries import DRY_RUN_ROWS, FEED_COLUMNS
 from ledgerlens.functions.parsing import parse_decimal, parse_flag, parse_order_date
 from ledgerlens.functions.text import trim_ws
 from ledgerlens.operators import facts as FX
-from ledgerlens.operators import quality as Q
+from ledgerlens.operators.headers import missing_names
 from ledgerlens.operators.positions import first_n
-from ledgerlens.operators.routing import issue_detail_rows, raw_audit_rows
+from ledgerlens.operators.routing import audited_feed, issue_detail_rows, raw_audit_rows
 from ledgerlens.operators.rules import evaluate_rules, learned_city_country
+from ledgerlens.operators.sizing import checked_broadcast
 from ledgerlens.plans.context import LoadContext
-from ledgerlens.plans.quality import findings_frame, summary_frame
+from ledgerlens.plans.quality import findings_frame, finished_runs, summary_frame
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources.warehouse import Warehouse
 
@@ -33,70 +33,56 @@ PER_UPLOAD = ["tenant_id", "upload_id"]
 
 
 def _runs(ctx: LoadContext) -> DataFrame:
+    """One row per upload, with the error that makes it fail: required columns that its header lacks."""
     rows = ctx.feed.groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))
+    missing = F.coalesce("missing", F.array(*map(F.lit, FEED_COLUMNS)))
+    error = F.when(~F.col("dry_run") & (F.size(missing) > 0), missing_error(missing))
     return (
-        ctx.tables.uploads.select(F.col("upload_id").alias("run_id"), "tenant_id", "received_at", "dry_run")
-        .join(rows.withColumnRenamed("upload_id", "run_id"), "run_id", "left")
-        .join(ctx.uploads.select(F.col("upload_id").alias("run_id"), "upload_ok"), "run_id", "left")
-        .fillna({"rows": 0})
+        ctx.tables.uploads.join(rows, "upload_id", "left").join(missing_names(ctx.tables.upload_headers), "upload_id", "left")
+        .select(F.col("upload_id").alias("run_id"), "tenant_id", "received_at", "dry_run", F.coalesce("rows", F.lit(0)).alias("rows"), error.alias("error"))
     )
 
 
-def _raw_audit_input(ctx: LoadContext) -> DataFrame:
-    """Rows written to the raw audit: all rows of loaded uploads, the first 50,000 of failed ones."""
-    rows = ctx.rows.filter(~F.col("dry_run"))
-    ok = rows.filter(F.col("upload_ok")).select("tenant_id", "upload_id", "line_no", *FEED_COLUMNS)
-    failed = rows.filter(~F.col("upload_ok")).select("tenant_id", "upload_id", "line_no", *FEED_COLUMNS)
-    return ok.unionByName(first_n(failed, DRY_RUN_ROWS))
+def missing_error(names: Column) -> Column:
+    return F.concat(F.lit("CSV is missing required columns: "), F.array_join(names, ", "))
 
 
-def evaluate_per_upload(ctx: LoadContext) -> DataFrame:
+def last_runs(runs: DataFrame) -> DataFrame:
+    """The last run of every tenant, by arrival; a tenant's runs are pre-aggregated, not sorted."""
+    return runs.groupBy("tenant_id").agg(F.max_by("run_id", F.struct("received_at", "run_id")).alias("run_id"))
+
+
+def evaluate_per_upload(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """Loaded rows with rule flags, each upload evaluated on its own."""
-    loaded = ctx.loaded
-    learned = learned_city_country(loaded, ["upload_id"])
-    return evaluate_rules(loaded, ctx.tables.stored_txn_ids, learned, PER_UPLOAD, ["upload_id"])
+    return evaluate_rules(rows, stored_ids, learned_city_country(rows, ["upload_id"]), PER_UPLOAD, ["upload_id"])
 
 
 def run_batch_load(ctx: LoadContext, wh: Warehouse) -> None:
-    """Load every upload of the feed into the warehouse."""
+    """Load every upload into the warehouse; facts are written for each tenant's last upload only."""
     runs = _runs(ctx).persist(StorageLevel.MEMORY_AND_DISK)
-    wh.log_runs(runs, "running", seq=0)
+    wh.log_runs(runs.withColumn("status", F.lit("running")).withColumn("error", F.lit(None)), entry=1)
+    wh.append("raw_audit", raw_audit_rows(ctx.audited, ctx.run_ts), "tenant_id")
 
-    wh.append("raw_audit", raw_audit_rows(_raw_audit_input(ctx), ctx.run_ts), ["tenant_id"])
+    flagged = evaluate_per_upload(ctx.loaded, ctx.tables.stored_txn_ids).persist(StorageLevel.MEMORY_AND_DISK)
+    loads = runs.filter("not dry_run")
+    wh.replace("issue_detail", issue_detail_rows(flagged, ctx.run_ts), "etl_run_id", loads.select(F.col("run_id").alias("etl_run_id")))
+    last = checked_broadcast(last_runs(loads).select(F.col("run_id").alias("upload_id")))
+    wh.replace_facts(FX.select_typed(flagged.join(last, "upload_id", "left_semi"), ctx.run_ts, "issues", "severity", "is_issue"), loads)
 
-    flagged = evaluate_per_upload(ctx).persist(StorageLevel.MEMORY_AND_DISK)
-    facts = FX.select_typed(flagged, ctx.run_ts, "issues", "severity", "is_issue").withColumn(
-        "load_id", F.col("upload_id")
-    )
-    wh.write_facts("facts_all", facts)
-    stored = wh.read("facts_all")
-    wh.write_facts("facts_clean", stored.filter(~F.col("is_issue")).drop("issues", "severity", "event_month"))
-    wh.write_facts("facts_issue", stored.filter(F.col("is_issue")).drop("event_month"))
-    wh.overwrite_partitions("issue_detail", issue_detail_rows(flagged, ctx.run_ts), ["etl_run_id"])
-    flagged.unpersist()
-
-    typed = stored.drop("event_month", "load_id", "issues", "severity", "is_issue")
-    write_reports(ctx, typed, wh)
-
-    heavy = Q.missing_counts(typed).filter(F.col("ratio") >= 0.95).select("upload_id").distinct()
-    names = Q.customer_name_check(typed, ["upload_id"]).filter(F.col("status") == "warning").select("upload_id")
-    warned = heavy.union(names).distinct().select(F.col("upload_id").alias("run_id"), F.lit(True).alias("_warn"))
-    status = (
-        F.when(F.col("dry_run"), F.lit("dry_run"))
-        .when(~F.coalesce("upload_ok", F.lit(False)), F.lit("failed"))
-        .when(F.coalesce("_warn", F.lit(False)), F.lit("warning"))
-        .otherwise(F.lit("success"))
-    )
-    wh.log_runs(runs.join(warned, "run_id", "left").withColumn("status", status), seq=1)
-    runs.unpersist()
+    typed = FX.select_typed(flagged, ctx.run_ts).persist(StorageLevel.MEMORY_AND_DISK)
+    ended = finished_runs(runs, typed).persist(StorageLevel.MEMORY_AND_DISK)
+    write_reports(ctx, typed, ended, wh)
+    wh.log_runs(ended, entry=2)
+    for frame in (typed, flagged, ended, runs):
+        frame.unpersist()
 
 
-def write_reports(ctx: LoadContext, typed: DataFrame, wh: Warehouse) -> None:
-    """Quality report (one row per run) and findings, replaced per run."""
-    wh.overwrite_partitions("quality_report", summary_frame(ctx, typed).withColumn("etl_run_id", F.col("upload_id")),
-                            ["etl_run_id"])
-    wh.overwrite_partitions("findings", findings_frame(ctx, typed).withColumn("etl_run_id", F.col("upload_id")),
-                            ["etl_run_id"])
+def write_reports(ctx: LoadContext, typed: DataFrame, ended: DataFrame, wh: Warehouse) -> None:
+    """Quality report (one row per run) and findings, both with the run's status, replaced per run."""
+    status = checked_broadcast(ended.select(F.col("run_id").alias("upload_id"), "status"))
+    keys = ended.select(F.col("run_id").alias("upload_id"))
+    wh.replace("quality_report", summary_frame(ctx, typed).join(status, "upload_id"), "upload_id", keys)
+    wh.replace("findings", findings_frame(ctx, typed).join(status, "upload_id"), "upload_id", keys)
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str, run_ts: dt.datetime = FX.DEFAULT_RUN_TS) -> Warehouse:
@@ -114,41 +100,94 @@ LOAD_COLUMNS = [
 
 def transaction_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every upload; return each tenant's current all-facts rows with their issue lists."""
-    wh = _loaded_warehouse(spark, data_dir)
-    return wh.current_facts("facts_all").select(*LOAD_COLUMNS)
+    return _loaded_warehouse(spark, data_dir).read("facts_all").select(*LOAD_COLUMNS)
 
 
 def tenant_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant: the upload its facts come from and how that upload's rows split."""
     wh = _loaded_warehouse(spark, data_dir)
-    current = wh.current_loads()
-    counts = wh.current_facts("facts_all").groupBy("tenant_id").agg(
+    counts = wh.read("facts_all").groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("all_rows"),
         F.count_if(~F.col("is_issue")).alias("clean_rows"),
         F.count_if(F.col("is_issue")).alias("issue_rows"),
     )
-    out = current.join(counts, "tenant_id", "left").fillna(0, subset=["all_rows", "clean_rows", "issue_rows"])
-    return out.select("tenant_id", F.col("load_id").alias("last_upload_id"), "all_rows", "clean_rows", "issue_rows")
+    last = last_runs(wh.run_status().filter("status != 'dry_run'"))
+    out = last.join(counts, "tenant_id", "left").fillna(0, subset=["all_rows", "clean_rows", "issue_rows"])
+    return out.select("tenant_id", F.col("run_id").alias("last_upload_id"), "all_rows", "clean_rows", "issue_rows")
+
+
+def run_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both run-log entries of every upload of a batch load: at its start and at its end."""
+    log = _loaded_warehouse(spark, data_dir).read("run_log")
+    return log.select(F.col("run_id").alias("upload_id"), "entry", "tenant_id", "status", "logged_at", "error")
+
+
+def _reported(spark: SparkSession, data_dir: str, reports: bool) -> Warehouse:
+    """A warehouse with the run log, and if asked for the reports, of all uploads, but without their facts."""
+    ctx = LoadContext(spark, data_dir)
+    wh = Warehouse(spark, new_run_dir(spark, "reports"))
+    runs = _runs(ctx)
+    wh.log_runs(runs.withColumn("status", F.lit("running")).withColumn("error", F.lit(None)), entry=1)
+    ended = finished_runs(runs, ctx.typed).persist(StorageLevel.MEMORY_AND_DISK)
+    if reports:
+        write_reports(ctx, ctx.typed, ended, wh)
+    wh.log_runs(ended, entry=2)
+    ended.unpersist()
+    return wh
+
+
+def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final status of every load run: dry_run, failed, warning or success."""
+    return _reported(spark, data_dir, reports=False).run_status().select(F.col("run_id").alias("upload_id"), "tenant_id", "status", "rows")
+
+
+def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load run, the findings list of its quality report."""
+    return _reported(spark, data_dir, reports=True).read("findings")
 
 
 def raw_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw audit rows written by a load of the feed."""
     ctx = LoadContext(spark, data_dir)
     wh = Warehouse(spark, new_run_dir(spark, "raw-audit"))
-    wh.append("raw_audit", raw_audit_rows(_raw_audit_input(ctx), ctx.run_ts), ["tenant_id"])
+    wh.append("raw_audit", raw_audit_rows(ctx.audited, ctx.run_ts), "tenant_id")
     return wh.read("raw_audit").select(
         "tenant_id", "etl_run_id", "ingested_at", "transaction_id", "customer_id", "country", "quantity",
         "unit_price", "order_date", "total_amount",
     )
 
 
+def rebuild_facts(ctx: LoadContext, wh: Warehouse) -> None:
+    """Restore every tenant's facts from the stored raw audit rows of its last upload that can be loaded.
+
+    Neither the feed nor the source files are read, and the raw audit stays as
+    it is. A tenant without such an upload ends up without facts.
+    """
+    loads = ctx.tables.uploads.filter("not dry_run").withColumnRenamed("upload_id", "run_id")
+    complete = missing_names(ctx.tables.upload_headers).filter(F.size("missing") == 0).select(F.col("upload_id").alias("run_id"))
+    last = checked_broadcast(last_runs(loads.join(complete, "run_id", "left_semi")).select(F.col("run_id").alias("etl_run_id")))
+    rows = audited_feed(wh.read("raw_audit").join(last, "etl_run_id", "left_semi"))
+    dim = rows.groupBy("upload_id").agg((F.count("transaction_id") == 0).alias("all_ids_null"))
+    dim = checked_broadcast(dim.join(ctx.tables.uploads.select("upload_id", "initiated_by"), "upload_id"))
+    flagged = evaluate_per_upload(FX.attach_uploads(rows, dim, ctx.owners), ctx.tables.stored_txn_ids)
+    wh.replace_facts(FX.select_typed(flagged, ctx.run_ts, "issues", "severity", "is_issue"), loads)
+
+
+def rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts of every tenant, restored from the raw audit alone."""
+    ctx = LoadContext(spark, data_dir)
+    wh = Warehouse(spark, new_run_dir(spark, "rebuild"))
+    wh.append("raw_audit", raw_audit_rows(ctx.audited, ctx.run_ts), "tenant_id")
+    rebuild_facts(ctx, wh)
+    return wh.read("facts_all").select(*[c for c in LOAD_COLUMNS if c != "line_no"])
+
+
 def issue_detail_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Issue-detail records of every flagged row, written twice to show that a re-run replaces its run."""
+    """Issue-detail records of every flagged row, written so that a re-run replaces its run."""
     ctx = LoadContext(spark, data_dir)
     wh = Warehouse(spark, new_run_dir(spark, "issue-detail"))
-    rows = issue_detail_rows(ctx.flagged, ctx.run_ts)
-    wh.overwrite_partitions("issue_detail", rows, ["etl_run_id"])
-    wh.overwrite_partitions("issue_detail", rows, ["etl_run_id"])
+    runs = ctx.tables.uploads.select(F.col("upload_id").alias("etl_run_id"))
+    wh.replace("issue_detail", issue_detail_rows(ctx.flagged, ctx.run_ts), "etl_run_id", runs)
     return wh.read("issue_detail").select(
         "tenant_id", "transaction_id", "issues", "severity", "raw_columns", "detected_at", "etl_run_id"
     )
@@ -178,6 +217,6 @@ def dry_run_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     wh = Warehouse(spark, new_run_dir(spark, "dry-run"))
     dry = _runs(ctx).filter(F.col("dry_run"))
-    wh.log_runs(dry, "running", seq=0)
-    wh.log_runs(dry, "dry_run", seq=1)
+    for entry, status in ((1, "running"), (2, "dry_run")):
+        wh.log_runs(dry.withColumn("status", F.lit(status)), entry)
     return profile

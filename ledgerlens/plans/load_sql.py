@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from ledgerlens.functions.dictionaries import FEED_COLUMNS
 from ledgerlens.plans.facts_sql import FACTS_CTE, _date, _num, facts_cte, trim_ws
+from ledgerlens.plans.quality_sql import QUALITY_FINDINGS_SQL, RUN_STATUS_SQL
 
 PER_UPLOAD_CTE = facts_cte(per_upload=True)
 
@@ -21,6 +22,32 @@ SELECT upload_id, line_no, tenant_id, owner_user_id, transaction_id, customer_id
   quantity, unit_price, total_amount, amount, order_date, issues, severity
 FROM facts WHERE upload_id IN (SELECT upload_id FROM last_up WHERE upload_ok)"""
 
+# The raw audit holds '' for null, so both are null in rebuilt facts.
+_NULLED = ", ".join(f"nullif({c}, '') AS {c}" for c in FEED_COLUMNS)
+_FEED = f"WITH txn_feed AS (SELECT upload_id, line_no, tenant_id, {_NULLED} FROM main.txn_feed),"
+
+REBUILD_FROM_RAW_SQL = PER_UPLOAD_CTE.replace("WITH", _FEED, 1) + """
+SELECT upload_id, tenant_id, owner_user_id, transaction_id, customer_id, country, city, category,
+  quantity, unit_price, total_amount, amount, order_date, issues, severity
+FROM facts WHERE upload_id IN (
+  SELECT arg_max(upload_id, (received_at, upload_id)) FROM up WHERE loaded GROUP BY upload_tenant
+)"""
+
+_MISSING = "[c for c in [" + ", ".join(f"'{c}'" for c in FEED_COLUMNS) + "] if NOT list_contains(coalesce(h.names, []), c)]"
+
+RUN_LOG_HISTORY_SQL = f"""
+WITH ended AS ({RUN_STATUS_SQL}),
+h AS (SELECT upload_id, list(regexp_replace(lower({trim_ws('header')}), '[ .\\-]', '_', 'g')) AS names FROM upload_headers GROUP BY 1)
+SELECT upload_id, 1 AS entry, tenant_id, 'running' AS status, CAST(NULL AS VARCHAR) AS error FROM ended
+UNION ALL
+SELECT upload_id, 2, tenant_id, status,
+  CASE WHEN status = 'failed' THEN 'CSV is missing required columns: ' || array_to_string({_MISSING}, ', ') END
+FROM ended LEFT JOIN h USING (upload_id)"""
+
+INCREMENTAL_INGEST_SQL = FACTS_CTE + """
+SELECT upload_id, line_no, tenant_id, owner_user_id, transaction_id, amount, total_amount, order_date, issues, severity
+FROM facts"""
+
 TENANT_RELOAD_SQL = PER_UPLOAD_CTE + _LAST + """
 , c AS (SELECT upload_id, count(*) AS all_rows, count(*) FILTER (WHERE NOT is_issue) AS clean_rows,
           count(*) FILTER (WHERE is_issue) AS issue_rows FROM facts GROUP BY upload_id)

@@ -121,11 +121,6 @@ def findings_frame(ctx: LoadContext, typed: DataFrame | None = None) -> DataFram
     return out
 
 
-def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load run, the findings list of its quality report."""
-    return findings_frame(LoadContext(spark, data_dir))
-
-
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary record per load run."""
     return summary_frame(LoadContext(spark, data_dir))
@@ -155,26 +150,22 @@ def summary_frame(ctx: LoadContext, typed: DataFrame | None = None) -> DataFrame
     )
 
 
-def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final status of every load run: dry_run, failed, warning or success."""
-    ctx = LoadContext(spark, data_dir)
-    typed = ctx.typed
-    heavy = Q.missing_counts(typed).filter(F.col("ratio") >= D.NULL_HEAVY_THRESHOLD).select("upload_id").distinct()
+def finished_runs(runs: DataFrame, typed: DataFrame) -> DataFrame:
+    """`runs` with their final status: dry_run, failed, warning or success.
+
+    `runs` has run_id, dry_run and error; `typed` holds the facts of the
+    loaded ones.
+    """
+    heavy = Q.missing_counts(typed).filter(F.col("ratio") >= D.NULL_HEAVY_THRESHOLD).select("upload_id")
     names = Q.customer_name_check(typed, ["upload_id"]).filter(F.col("status") == "warning").select("upload_id")
-    warned = heavy.union(names).distinct().withColumn("_warn", F.lit(True))
-    rows = ctx.feed.groupBy("upload_id").agg(F.count(F.lit(1)).alias("rows"))
-    up = ctx.tables.uploads.select("upload_id", "tenant_id", "dry_run").join(
-        ctx.uploads.select("upload_id", "upload_ok"), "upload_id", "left"
-    )
+    warned = heavy.union(names).distinct().select(F.col("upload_id").alias("run_id"), F.lit(True).alias("_warned"))
     status = (
         F.when(F.col("dry_run"), F.lit("dry_run"))
-        .when(~F.coalesce("upload_ok", F.lit(False)), F.lit("failed"))
-        .when(F.coalesce("_warn", F.lit(False)), F.lit("warning"))
+        .when(F.col("error").isNotNull(), F.lit("failed"))
+        .when(F.col("_warned"), F.lit("warning"))
         .otherwise(F.lit("success"))
     )
-    return up.join(warned, "upload_id", "left").join(rows, "upload_id", "left").select(
-        "upload_id", "tenant_id", status.alias("status"), F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-    )
+    return runs.join(warned, "run_id", "left").withColumn("status", status).drop("_warned")
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

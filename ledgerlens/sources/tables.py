@@ -22,6 +22,7 @@ TABLES = [
     "stored_txn_ids",
     "issue_log",
     "findings_log",
+    "csv_files",
 ]
 
 # The feed keeps every source value as text; types are decided by the job.

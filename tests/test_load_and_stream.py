@@ -1,10 +1,9 @@
 """Batch load invariants and the streaming ingest, on data the tests build or the small scale."""
 
 import datetime as dt
-import os
 import tempfile
 
-from pyspark.sql import functions as F
+import pytest
 
 from ledgerlens.functions.dictionaries import FEED_COLUMNS
 from ledgerlens.plans import load as ld
@@ -18,22 +17,21 @@ def test_batch_load_invariants(spark, small_dir):
     ctx = LoadContext(spark, small_dir)
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     ld.run_batch_load(ctx, wh)
-    all_rows = wh.current_facts("facts_all")
-    clean = wh.current_facts("facts_clean")
-    issue = wh.current_facts("facts_issue")
-    assert all_rows.count() == clean.count() + issue.count()
+    all_rows, clean, issue = (wh.read(f"facts_{name}") for name in ("all", "clean", "issue"))
+    assert all_rows.count() == clean.count() + issue.count() > 0
     key = ["upload_id", "line_no"]
     assert clean.select(*key).intersect(issue.select(*key)).count() == 0
-    # a re-run of the issue detail of the same runs replaces, not appends
-    detail = wh.read("issue_detail")
-    before = detail.count()
-    again = spark.createDataFrame(detail.collect(), detail.schema)
-    wh.overwrite_partitions("issue_detail", again, ["etl_run_id"])
-    assert wh.read("issue_detail").count() == before
-    # every run has a final status after its 'running' entry
-    status = wh.run_status()
-    assert status.count() == ctx.tables.uploads.count()
-    assert status.filter(F.col("status") == "running").count() == 0
+    # every run has an entry at its start and one at its end, which is its status
+    log, status = wh.read("run_log"), wh.run_status()
+    n = ctx.tables.uploads.count()
+    assert log.filter("entry = 1 and status = 'running' and error is null").count() == log.filter("entry = 2").count() == status.count() == n
+    assert status.filter("status = 'running' or (status = 'failed') != (error is not null)").count() == 0
+    reports = wh.read("quality_report").select("upload_id", "status").collect()
+    assert reports and {r.status for r in reports} <= {"success", "warning"}
+    # a second load of the same uploads replaces facts and issue detail, and only adds to the raw audit
+    before = {name: wh.read(name).count() for name in ("facts_all", "issue_detail", "raw_audit")}
+    ld.run_batch_load(ctx, wh)
+    assert {name: wh.read(name).count() for name in before} == before | {"raw_audit": 2 * before["raw_audit"]}
 
 
 def _feed_rows(upload_id, ids):
@@ -48,43 +46,45 @@ def _feed_rows(upload_id, ids):
     return out
 
 
-def test_stream_restart_flags_earlier_copies(spark, tmp_path):
-    # Made-up dimension tables and two small feed files for the test.
-    dims = tmp_path / "dims"
+@pytest.fixture
+def dims(spark, tmp_path):
+    """Made-up dimension tables: uploads 1 to 3 of one tenant."""
+    path = tmp_path / "dims"
     spark.createDataFrame(
-        [(1, 1, "a.csv", dt.datetime(2024, 1, 1), None, False), (2, 1, "b.csv", dt.datetime(2024, 1, 2), None, False)],
+        [(i, 1, f"{i}.csv", dt.datetime(2024, 1, i), None, False) for i in (1, 2, 3)],
         "upload_id long, tenant_id long, file_name string, received_at timestamp_ntz, initiated_by long, dry_run boolean",
-    ).write.parquet(str(dims / "uploads.parquet"))
+    ).write.parquet(str(path / "uploads.parquet"))
     spark.createDataFrame(
-        [(u, i + 1, c) for u in (1, 2) for i, c in enumerate(FEED_COLUMNS)], "upload_id long, position int, header string"
-    ).write.parquet(str(dims / "upload_headers.parquet"))
+        [(u, i + 1, c) for u in (1, 2, 3) for i, c in enumerate(FEED_COLUMNS)], "upload_id long, position int, header string"
+    ).write.parquet(str(path / "upload_headers.parquet"))
     spark.createDataFrame(
         [(11, 1, "normal", "x@example.test", None, True, dt.datetime(2023, 1, 1))],
         "user_id long, tenant_id long, role string, email string, full_name string, is_active boolean, created_at timestamp_ntz",
-    ).write.parquet(str(dims / "tenant_users.parquet"))
+    ).write.parquet(str(path / "tenant_users.parquet"))
     spark.createDataFrame([], "transaction_id string, tenant_id long, stored_at timestamp_ntz").write.parquet(
-        str(dims / "stored_txn_ids.parquet"))
+        str(path / "stored_txn_ids.parquet"))
+    return str(path)
+
+
+def test_stream_gives_the_same_however_it_is_cut(spark, dims, tmp_path):
+    # Upload 3 has no ids at all; id A repeats across uploads.
+    rows = _feed_rows(1, ["A", "B"]) + _feed_rows(2, ["A", None]) + _feed_rows(3, [None, None])
 
-    landing = tmp_path / "landing"
-    root = tmp_path / "out"
-    spark.createDataFrame(_feed_rows(1, ["A", "B"]), FEED_SCHEMA).coalesce(1).write.parquet(str(landing / "f1"))
-    ingest = IncrementalIngest(spark, str(dims), str(root))
-    ingest.start(feed_stream(spark, str(landing) + "/*"), str(tmp_path / "ckpt")).awaitTermination()
-    first = {r["transaction_id"]: r["issues"] for r in ingest.current_facts().collect()}
-    assert first == {"A": [], "B": []}
+    def run(name, *landings):
+        ingest = IncrementalIngest(spark, dims, str(tmp_path / name / "out"))
+        for i, files in enumerate(landings):  # each landing is a run of its own, after a stop
+            for k, part in enumerate(files):
+                spark.createDataFrame(part, FEED_SCHEMA).coalesce(1).write.parquet(str(tmp_path / name / "landing" / f"f{i}-{k}"))
+            ingest.drain(feed_stream(spark, str(tmp_path / name / "landing") + "/*"), str(tmp_path / name / "checkpoint"))
+        tables = {t: sorted((r.upload_id, r.line_no, r.transaction_id) for r in ingest.wh.read(f"facts_{t}").collect()) for t in ("all", "clean", "issue")}
+        detail = sorted((r.etl_run_id, r.transaction_id, tuple(r.issues)) for r in ingest.wh.read("issue_detail").collect())
+        assert ingest.wh.read("raw_audit").count() == len(rows)
+        return tables, detail
 
-    # second file repeats id A; the restarted stream must only read the new file
-    spark.createDataFrame(_feed_rows(2, ["A", "C"]), FEED_SCHEMA).coalesce(1).write.parquet(str(landing / "f2"))
-    ingest.start(feed_stream(spark, str(landing) + "/*"), str(tmp_path / "ckpt")).awaitTermination()
-    facts = ingest.current_facts().collect()
-    assert len(facts) == 4
-    flags = sorted((r["upload_id"], r["transaction_id"], tuple(r["issues"])) for r in facts)
-    assert flags == [
-        (1, "A", ("DUPLICATE_TRANSACTION_ID",)), (1, "B", ()),
-        (2, "A", ("DUPLICATE_TRANSACTION_ID",)), (2, "C", ()),
-    ]
-    # the second batch re-issued the earlier copy of A in the issue detail
-    detail = ingest.wh.read("issue_detail").filter(F.col("batch_id") == 1).collect()
-    assert sorted(r["etl_run_id"] for r in detail) == [1, 2]
-    assert ingest.wh.read("raw_audit").count() == 4
-    assert os.path.isdir(str(tmp_path / "ckpt"))
+    once = run("once", [rows])
+    assert run("rows", [[r] for r in rows[:3]], [[r] for r in rows[3:]]) == once
+    tables, detail = once
+    assert len(tables["all"]) == 6 and tables["all"] == sorted(tables["clean"] + tables["issue"])
+    assert [d for d in detail if "DUPLICATE_TRANSACTION_ID" in d[2]] == [(u, "A", ("DUPLICATE_TRANSACTION_ID",)) for u in (1, 2)]
+    ids = {t[:2]: t[2] for t in tables["all"]}
+    assert ids[2, 3] == "" and ids[3, 2] and ids[3, 3]  # stand-in ids only where a whole upload has none
