@@ -6,7 +6,7 @@ import random
 import pytest
 import tiktoken
 
-from ledgerlens.llm import bpe, words
+from ledgerlens.llm import bpe
 
 
 @pytest.fixture(scope="module")
@@ -21,11 +21,13 @@ def texts():
 
 
 def test_ids_equal_the_library_and_decode_back(spark, ranks, monkeypatch):
-    monkeypatch.setattr(words, "CHUNK_BYTES", 5_000)
+    monkeypatch.setattr(bpe, "CHUNK_BYTES", 5_000)
     rows = [(i % 120, t, "taken") for i, t in enumerate(texts())]
     df = spark.createDataFrame(rows, "doc_id long, text string, ids string")
     encoder = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     got = sorted((r.doc_id, list(r.ids), bytes(r.decoded)) for r in bpe.decode(bpe.encode(df, ranks), ranks).collect())
+    again = bpe.encode(df, ranks, decoded=True)
+    assert got == sorted((r.doc_id, list(r.ids), bytes(r.decoded)) for r in again.collect())
     assert got == sorted((i, encoder.encode_ordinary(t or ""), (t or "").encode()) for i, t, _ in rows)
 
 
