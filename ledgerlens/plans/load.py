@@ -85,7 +85,8 @@ def write_reports(ctx: LoadContext, typed: DataFrame, ended: DataFrame, wh: Ware
     wh.replace("findings", findings_frame(ctx, typed).join(status, "upload_id"), "upload_id", keys)
 
 
-def _loaded_warehouse(spark: SparkSession, data_dir: str, run_ts: dt.datetime = FX.DEFAULT_RUN_TS) -> Warehouse:
+def loaded_warehouse(spark: SparkSession, data_dir: str, run_ts: dt.datetime = FX.DEFAULT_RUN_TS) -> Warehouse:
+    """A new warehouse into which every upload was loaded."""
     ctx = LoadContext(spark, data_dir, run_ts)
     wh = Warehouse(spark, new_run_dir(spark, "warehouse"))
     run_batch_load(ctx, wh)
@@ -100,12 +101,12 @@ LOAD_COLUMNS = [
 
 def transaction_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every upload; return each tenant's current all-facts rows with their issue lists."""
-    return _loaded_warehouse(spark, data_dir).read("facts_all").select(*LOAD_COLUMNS)
+    return loaded_warehouse(spark, data_dir).read("facts_all").select(*LOAD_COLUMNS)
 
 
 def tenant_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant: the upload its facts come from and how that upload's rows split."""
-    wh = _loaded_warehouse(spark, data_dir)
+    wh = loaded_warehouse(spark, data_dir)
     counts = wh.read("facts_all").groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("all_rows"),
         F.count_if(~F.col("is_issue")).alias("clean_rows"),
@@ -118,7 +119,7 @@ def tenant_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_log_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both run-log entries of every upload of a batch load: at its start and at its end."""
-    log = _loaded_warehouse(spark, data_dir).read("run_log")
+    log = loaded_warehouse(spark, data_dir).read("run_log")
     return log.select(F.col("run_id").alias("upload_id"), "entry", "tenant_id", "status", "logged_at", "error")
 
 
