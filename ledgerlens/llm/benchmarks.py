@@ -219,7 +219,7 @@ def find(docs: DataFrame, parts: DataFrame, idf: np.ndarray, id_col: str = "doc_
     return rows.mapInArrow(search, "doc_id long, item_id long, cosine double, matched double, answered double")
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, answer_col: str | None = None) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, answer_col: str | None = None, id_col: str = "doc_id") -> DataFrame:
     """Every benchmark item that a document holds, word for word or reworded.
 
     Null, empty and wordless texts hold nothing, and items of fewer than
@@ -233,7 +233,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, answer_col: str | None = None)
     found = None
     for k in range(rounds):
         some = parts if rounds == 1 else parts.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(rounds)) == k)
-        part = find(docs, some, idf)
+        part = find(docs, some, idf, id_col)
         found = part if found is None else found.unionByName(part)
     return found.groupBy("doc_id", "item_id").agg(*[F.max(c).alias(c) for c in ("cosine", "matched", "answered")])
 
@@ -244,6 +244,12 @@ def without_leaks(docs: DataFrame, found: DataFrame, id_col: str = "doc_id") ->
     return docs.join(small_side(gone), id_col, "left_anti")
 
 
+def clean_rows(docs: DataFrame, benchmark: DataFrame, answer_col: str | None = None) -> DataFrame:
+    """The rows of `docs` that hold no benchmark item; they have numbers of their own here, so ids may repeat or be null."""
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    return without_leaks(rows, leaks(rows, benchmark, answer_col, "__row"), "__row").drop("__row")
+
+
 def decontaminate(spark, data_dir: str) -> DataFrame:
     """Benchmark items found in `documents`."""
     return leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

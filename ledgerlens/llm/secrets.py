@@ -19,7 +19,7 @@ from ledgerlens.llm.quality import BLANK
 from ledgerlens.llm.store import saved, small_side, table
 
 MASK = "[SECRET]"
-KEY = "[A-Za-z0-9+/_.@%~-]"
+KEY = "[A-Za-z0-9+/_.@%~!#$*^-]"
 OTHER = KEY.replace("[", "[^")
 LONG_WITH_DIGIT = rf"(?={KEY}*[0-9]){KEY}{{12,}}"
 ASSIGNED = rf"[=:][\"']*{KEY}{{8,}}"
@@ -105,9 +105,10 @@ def made_findings(spark: SparkSession, rows: int = LABELLED_ROWS) -> DataFrame:
     # Passwords that people choose: made-up words, often with a number.
     syllables = lambda salt: F.concat(*[pick("ba cor den fil gro hum jas kel lim mon nor pra quin ros sta tur vel wim".split(), f"{salt}{n}") for n in range(2)])
     chosen = F.concat(F.initcap(syllables("u")), F.initcap(syllables("v")), F.when(i % 3 > 0, number("c", 9999)).otherwise(""))
+    marked = F.concat(syllables("y"), pick(["!", "#", "$", "*", "^"], "y"), F.initcap(syllables("z")), number("d", 999), pick(["", "!", "#"], "z"))
     plain = F.concat(syllables("w"), syllables("x"))
     word = pick([*DICTIONARY, "le", "und", "que", "of", "is"], "w")
-    secret = [F.concat(secret_name, F.lit(' = "'), key, F.lit('"')), F.concat(secret_name, F.lit("="), key), F.concat(secret_name, F.lit(": "), key), F.concat(word, F.lit(" "), issued), F.concat(secret_name, pick(["=", ": ", ":"], "a"), chosen)]
+    secret = [F.concat(secret_name, F.lit(' = "'), key, F.lit('"')), F.concat(secret_name, F.lit("="), key), F.concat(secret_name, F.lit(": "), key), F.concat(word, F.lit(" "), issued), F.concat(secret_name, pick(["=", ": ", ":"], "a"), F.when(F.pmod(F.xxhash64("id", F.lit("m")), F.lit(4)) > 0, chosen).otherwise(marked))]
     other = [
         F.concat(other_name, F.lit(" "), key),
         F.concat(other_name, F.lit("="), key),
@@ -152,11 +153,14 @@ def scan(docs: DataFrame, model: RandomForestClassificationModel, id_col: str =
 
 
 def redact(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` with every secret of a document replaced by a mask; all rows and columns stay."""
+    """`docs` with every secret of a document replaced by a mask; all rows and columns stay.
+
+    Rows that share an id, or have none, are cleaned of each other's secrets too.
+    """
     longest_first = F.reverse(F.array_sort(F.transform(F.collect_set("value"), lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
     secrets = saved(findings.where("is_secret").groupBy(F.col("doc_id").alias("__doc")).agg(longest_first.alias("__secrets")), "secrets")
     masked = F.aggregate("__secrets", F.col(text_col), lambda text, s: F.replace(text, s["v"], F.lit(MASK)))
-    joined = docs.join(small_side(secrets), docs[id_col] == F.col("__doc"), "left")
+    joined = docs.join(small_side(secrets), docs[id_col].eqNullSafe(F.col("__doc")), "left")
     return joined.withColumn(text_col, F.coalesce(masked, F.col(text_col))).drop("__doc", "__secrets")
 
 

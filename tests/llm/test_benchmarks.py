@@ -101,3 +101,10 @@ def test_word_hashes_depend_on_the_word_alone(monkeypatch):
     for (_, w), h in zip(words, hashes.tolist()):
         assert by_word.setdefault(w, h) == h
     assert len(set(by_word.values())) == len(by_word)
+
+
+def test_rows_without_an_id_are_judged_one_by_one(spark):
+    item = "Which of the seven northern lighthouses was built first by the monks who kept goats there? The tall white one at Skarvik."
+    docs = spark.createDataFrame([(None, f"so {item}"), (None, "nothing of the kind"), (1, "short"), (1, item)], "doc_id long, text string")
+    left = benchmarks.clean_rows(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.text for r in left.collect()) == ["nothing of the kind", "short"]
