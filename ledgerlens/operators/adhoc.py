@@ -70,13 +70,15 @@ class AdHocQuery:
             raise ValueError(f"unknown dimensions {bad}")
         if self.grain not in DATE_GRAINS:
             raise ValueError(f"unknown grain {self.grain!r}")
+        if int(self.limit) > MAX_LIMIT:
+            raise ValueError(f"at most {MAX_LIMIT} groups a page; the rest can be had by `offset`")
         for name in self.filters:
             if name not in TEXT_FILTERS + BOOLEAN_FILTERS + NUMERIC_FILTERS + ["order_date"]:
                 raise ValueError(f"unknown filter {name!r}")
 
     @property
     def page_limit(self) -> int:
-        return max(1, min(int(self.limit), MAX_LIMIT))
+        return max(1, int(self.limit))
 
     @property
     def page_offset(self) -> int:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from ledgerlens.functions.dictionaries import FEED_COLUMNS
 from ledgerlens.plans.facts_sql import FACTS_CTE, _date, _num, facts_cte, trim_ws
-from ledgerlens.plans.quality_sql import QUALITY_FINDINGS_SQL, RUN_STATUS_SQL
+from ledgerlens.plans.quality_sql import QUALITY_FINDINGS_SQL, RUN_STATUS_SQL  # both are jobs of `load`
 
 PER_UPLOAD_CTE = facts_cte(per_upload=True)
 

@@ -11,7 +11,7 @@ from ledgerlens.operators import analytics as AN
 from ledgerlens.operators import positions
 from ledgerlens.operators import quality as Q
 from ledgerlens.plans import analytics as plans_an
-from ledgerlens.plans import quality as plans_q
+from ledgerlens.plans import load as plans_load
 from ledgerlens.plans.context import LoadContext
 
 
@@ -65,8 +65,11 @@ def test_adhoc_rejects_bad_requests_before_planning(spark, query):
 
 
 def test_adhoc_sort_key_falls_back_to_first_metric():
-    q = A.AdHocQuery(metrics=["orders", "revenue"], dimensions=["country"], sort_by="nope", limit=10_000, offset=-3)
+    q = A.AdHocQuery(metrics=["orders", "revenue"], dimensions=["country"], sort_by="nope", limit=500, offset=-3)
     assert q.sort_key() == "orders" and q.page_limit == 500 and q.page_offset == 0
+    q.limit = 501  # refused, not cut
+    with pytest.raises(ValueError):
+        q.validate()
 
 
 def test_pivot_fills_missing_cells(spark):
@@ -137,7 +140,7 @@ def test_kpis_owner_rows_add_up(spark, small_dir):
 
 
 def test_run_status_covers_every_upload(spark, small_dir):
-    status = plans_q.run_status(spark, small_dir)
+    status = plans_load.run_status(spark, small_dir)
     uploads = LoadContext(spark, small_dir).tables.uploads
     assert status.count() == uploads.count()
     assert {r[0] for r in status.select("status").distinct().collect()} <= {"success", "warning", "dry_run", "failed"}
