@@ -246,6 +246,16 @@ def page_order(date_col: str = "order_date") -> list[Column]:
     return [F.col(date_col).desc_nulls_last(), F.asc("transaction_id"), F.asc("upload_id"), F.asc("line_no")]
 
 
+def foreign_rows(shown: DataFrame, facts: DataFrame) -> DataFrame:
+    """Rows shown to a tenant (`tenant_id`) whose transaction is not among that tenant's facts.
+
+    A null transaction id is the tenant's own if the tenant has facts without an id.
+    """
+    own = facts.select(F.col("tenant_id").alias("_t"), F.col("transaction_id").alias("_id"))
+    same = (F.col("tenant_id") == F.col("_t")) & F.col("transaction_id").eqNullSafe(F.col("_id"))
+    return shown.join(own, same, "left_anti").select("tenant_id", "transaction_id")
+
+
 SHALLOW_PAGE_ROWS = 100_000
 
 

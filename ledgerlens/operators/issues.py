@@ -256,3 +256,35 @@ def column_filter_counts(issues: DataFrame, column: str) -> DataFrame:
     return rows.groupBy("tenant_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct(txn_key()).alias("transactions")
     )
+
+
+def report_changes(findings: DataFrame) -> DataFrame:
+    """Each quality report against the tenant's report before it, finding by finding.
+
+    A pair of check and column counts for its own report and, as what was
+    known before, for the tenant's next one; one aggregation then lines both
+    up. Of several findings for a pair, the worst severity and highest metric
+    count. A tenant's first report has nothing to be compared with.
+    """
+    report, pair = ["tenant_id", "etl_run_id"], ["check_name", "column_name"]
+    in_time = Window.partitionBy("tenant_id").orderBy("at", "etl_run_id")
+    runs = findings.groupBy(*report).agg(F.max("created_at").alias("at")).select(
+        *report, F.lag("etl_run_id").over(in_time).alias("before"), F.lead("etl_run_id").over(in_time).alias("after")
+    )
+    levels = F.array(*map(F.lit, ("info", "warn", "error")))
+    rank = F.array_position(levels, F.col("severity"))
+    pairs = findings.groupBy(*report, *pair).agg(F.max(rank).alias("rank"), F.max("metric").alias("metric")).join(runs, report)
+    own = pairs.filter("before is not null").select(*report, F.col("before").alias("previous_run_id"), *pair, F.struct("rank", "metric").alias("now"), F.lit(None).alias("old"))
+    known = pairs.filter("after is not null").select(
+        "tenant_id", F.col("after").alias("etl_run_id"), F.col("etl_run_id").alias("previous_run_id"), *pair, F.lit(None).alias("now"), F.struct("rank", "metric").alias("old")
+    )
+    both = own.unionByName(known).groupBy(*report, "previous_run_id", *pair).agg(F.max("now").alias("now"), F.max("old").alias("old"))
+    change = (
+        F.when(F.col("old").isNull(), "new").when(F.col("now").isNull(), "resolved")
+        .when(F.col("now.rank") > F.col("old.rank"), "worse").when(F.col("now.rank") < F.col("old.rank"), "better").otherwise("same")
+    )
+    name = lambda side: F.get(levels, (F.col(f"{side}.rank") - 1).cast("int"))
+    return both.select(
+        *report, "previous_run_id", *pair, change.alias("change"), name("now").alias("severity"), name("old").alias("previous_severity"),
+        F.col("now.metric").alias("metric"), F.col("old.metric").alias("previous_metric"),
+    )

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from ledgerlens.operators import adhoc as A
 from ledgerlens.operators import analytics as AN
 from ledgerlens.operators.scope import DashboardFilters
 from ledgerlens.plans.context import LoadContext
+from ledgerlens.plans.stored import StoredContext
 from ledgerlens.session import new_run_dir
 
 EXPLORER_TENANT = 1
@@ -54,12 +54,12 @@ PIVOT_CATEGORIES = ["electronics", "furniture", "clothing", "hardware", "softwar
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline KPIs per tenant and scope (all, clean, issues)."""
-    return AN.kpis_by_scope(LoadContext(spark, data_dir).facts)
+    return AN.kpis_by_scope(StoredContext(spark, data_dir).facts)
 
 
 def kpis_owner_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPIs of each normal user's own clean rows (zeros when none)."""
-    ctx = LoadContext(spark, data_dir)
+    ctx = StoredContext(spark, data_dir)
     stats = AN.kpis(ctx.clean, ["tenant_id", "owner_user_id"])
     users = ctx.tables.tenant_users.filter(F.col("role") == "normal").select("tenant_id", "user_id")
     out = users.join(stats.withColumnRenamed("owner_user_id", "user_id"), ["tenant_id", "user_id"], "left")
@@ -68,12 +68,12 @@ def kpis_owner_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpis_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant KPIs with an approximate unique-customer count."""
-    return AN.kpis_approx(LoadContext(spark, data_dir).typed)
+    return AN.kpis_approx(StoredContext(spark, data_dir).typed)
 
 
 def kpis_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tenant KPIs under a dashboard filter set; zeros when nothing passes."""
-    typed = LoadContext(spark, data_dir).typed
+    typed = StoredContext(spark, data_dir).typed
     return AN.filtered_kpis(typed, DASHBOARD_FILTERS.predicate()).select(
         "tenant_id", "revenue", "orders", "avg_order_value", "unique_customers"
     )
@@ -81,12 +81,12 @@ def kpis_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers per tenant at day, week and month grain."""
-    return AN.timeseries(LoadContext(spark, data_dir).typed)
+    return AN.timeseries(StoredContext(spark, data_dir).typed)
 
 
 def breakdown_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 12 values per tenant of five dimensions by revenue."""
-    return AN.breakdown(LoadContext(spark, data_dir).typed)
+    return AN.breakdown(StoredContext(spark, data_dir).typed)
 
 
 def breakdown_share_of_max(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,20 +96,20 @@ def breakdown_share_of_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 products per tenant by revenue and by quantity."""
-    return AN.top_products(LoadContext(spark, data_dir).typed)
+    return AN.top_products(StoredContext(spark, data_dir).typed)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """New versus returning customers per tenant."""
-    return AN.customer_segments(LoadContext(spark, data_dir).typed)
+    return AN.customer_segments(StoredContext(spark, data_dir).typed)
 
 
 def timeseries_recent_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last six monthly revenue points per tenant, min-max scaled."""
-    return AN.recent_scaled(AN.timeseries(LoadContext(spark, data_dir).typed, ["month"]))
+    return AN.recent_scaled(AN.timeseries(StoredContext(spark, data_dir).typed, ["month"]))
 
 
-def _explorer_rows(ctx: LoadContext) -> DataFrame:
+def _explorer_rows(ctx: StoredContext) -> DataFrame:
     return ctx.clean.select(
         "tenant_id", "upload_id", "line_no", "transaction_id", "order_date", "customer_name",
         "country", "quantity", "total_amount",
@@ -118,7 +118,7 @@ def _explorer_rows(ctx: LoadContext) -> DataFrame:
 
 def transactions_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """One page of a tenant's clean rows, newest first."""
-    rows = _explorer_rows(LoadContext(spark, data_dir)).filter(F.col("tenant_id") == EXPLORER_TENANT)
+    rows = _explorer_rows(StoredContext(spark, data_dir)).filter(F.col("tenant_id") == EXPLORER_TENANT)
     offset = (EXPLORER_PAGE - 1) * EXPLORER_PAGE_SIZE
     return AN.page(rows, AN.page_order(), offset, EXPLORER_PAGE_SIZE).select(
         "pos", "tenant_id", "upload_id", "line_no", "transaction_id", "order_date", "customer_name",
@@ -128,7 +128,7 @@ def transactions_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean row total and page state per tenant."""
-    ctx = LoadContext(spark, data_dir)
+    ctx = StoredContext(spark, data_dir)
     f = ctx.facts
     totals = f.groupBy("tenant_id").agg(F.count_if(~F.col("is_issue")).alias("total"))
     pages = F.ceil(F.col("total") / EXPLORER_PAGE_SIZE).cast("bigint")
@@ -141,7 +141,7 @@ def transactions_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autocomplete values of a field under the other filters, per tenant."""
-    typed = LoadContext(spark, data_dir).typed
+    typed = StoredContext(spark, data_dir).typed
     vals = (
         OPTION_FILTERS.apply(typed, drop_field=OPTION_FIELD)
         .select("tenant_id", F.col(OPTION_FIELD).alias("value"))
@@ -156,30 +156,30 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows matching an exact id or a case-insensitive id fragment."""
-    rows = LoadContext(spark, data_dir).clean.select("tenant_id", "upload_id", "line_no", "transaction_id")
+    rows = StoredContext(spark, data_dir).clean.select("tenant_id", "upload_id", "line_no", "transaction_id")
     exact = F.col("transaction_id") == SEARCH_EXACT
     frag = F.lower("transaction_id").contains(SEARCH_FRAGMENT.lower())
     modes = F.explode(F.array_compact(F.array(F.when(exact, F.lit("exact")), F.when(frag, F.lit("contains")))))
     return rows.filter(exact | frag).select("tenant_id", modes.alias("mode"), "upload_id", "line_no", "transaction_id")
 
 
-def _slice_rows(ctx: LoadContext) -> DataFrame:
+def _slice_rows(ctx: StoredContext) -> DataFrame:
     return ctx.typed.filter(F.col("tenant_id") == SLICE_TENANT)
 
 
 def adhoc_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six metrics by country, category and order month for one tenant."""
-    return A.run(_slice_rows(LoadContext(spark, data_dir)), SLICE)
+    return A.run(_slice_rows(StoredContext(spark, data_dir)), SLICE)
 
 
 def adhoc_page_has_more(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether an ad-hoc query has rows beyond the requested page."""
-    return A.page_state(_slice_rows(LoadContext(spark, data_dir)), SLICE_PAGE)
+    return A.page_state(_slice_rows(StoredContext(spark, data_dir)), SLICE_PAGE)
 
 
 def adhoc_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by country (rows) and category (columns), long form, missing cells 0."""
-    return A.pivot(LoadContext(spark, data_dir).typed, "country", "category", PIVOT_CATEGORIES)
+    return A.pivot(StoredContext(spark, data_dir).typed, "country", "category", PIVOT_CATEGORIES)
 
 
 def adhoc_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +191,7 @@ def adhoc_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bench_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean revenue by department, top 50."""
-    clean = LoadContext(spark, data_dir).clean
+    clean = StoredContext(spark, data_dir).clean
     g = clean.groupBy("department").agg(F.sum("amount").alias("revenue"), F.count(F.lit(1)).alias("rows"))
     return g.orderBy(F.col("revenue").desc_nulls_last(), F.col("department").asc_nulls_last()).limit(50)
 
@@ -199,13 +199,9 @@ def bench_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
 def bench_filtered_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows and revenue within seven days of the midpoint of the date range.
 
-    The range needs one pass and the window a second, so the two needed
-    columns of the clean rows are kept (memory, then disk) between them.
+    The range needs one pass over the stored dates and the window a second.
     """
-    clean = (
-        LoadContext(spark, data_dir).clean.filter(F.col("order_date").isNotNull())
-        .select("order_date", "amount").persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    clean = StoredContext(spark, data_dir).clean.filter(F.col("order_date").isNotNull())
     bounds = clean.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).withColumn(
         "mid", F.timestamp_add("MICROSECOND", F.floor(F.timestamp_diff("MICROSECOND", "lo", "hi") / 2), "lo")
     )
@@ -230,17 +226,14 @@ def _primary_tenant(clean: DataFrame) -> DataFrame:
 
 def bench_primary_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tenant with the most clean rows, its rows and the clean total."""
-    return _primary_tenant(LoadContext(spark, data_dir).clean).select(
+    return _primary_tenant(StoredContext(spark, data_dir).clean).select(
         "tenant_id", "rows", F.col("total").cast("bigint")
     )
 
 
 def bench_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
     """A deep page (100 rows) of the largest tenant's clean rows."""
-    ctx = LoadContext(spark, data_dir)
-    clean = ctx.clean.select(
-        "tenant_id", "upload_id", "line_no", "transaction_id", "order_date", "total_amount"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = StoredContext(spark, data_dir).clean
     head = _primary_tenant(clean).first()
     if head is None:
         return spark.createDataFrame(
@@ -258,18 +251,16 @@ def bench_pagination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue per tenant and owner, with tenant totals (owner null)."""
-    return AN.owner_totals(LoadContext(spark, data_dir).typed)
+    return AN.owner_totals(StoredContext(spark, data_dir).typed)
 
 
 def isolation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explorer page rows of every tenant that are not that tenant's clean rows (expected empty)."""
-    ctx = LoadContext(spark, data_dir)
-    clean = _explorer_rows(ctx).select(
-        "tenant_id", "transaction_id", "order_date", "upload_id", "line_no"
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    """Explorer page rows of every tenant that are not that tenant's clean rows (expected empty).
+
+    Pages come from the stored facts and are held against the feed itself,
+    typed and judged anew, so a row stored under a wrong tenant shows.
+    """
     offset = (EXPLORER_PAGE - 1) * EXPLORER_PAGE_SIZE
-    pages = AN.top_k(clean, ["tenant_id"], AN.page_order(), offset + EXPLORER_PAGE_SIZE, "pos").filter(
-        F.col("pos") > offset
-    )
-    owned = clean.select("tenant_id", "transaction_id").distinct()
-    return pages.join(owned, ["tenant_id", "transaction_id"], "left_anti").select("tenant_id", "transaction_id")
+    stored = StoredContext(spark, data_dir).clean.select("tenant_id", "transaction_id", "order_date", "upload_id", "line_no")
+    pages = AN.top_k(stored, ["tenant_id"], AN.page_order(), offset + EXPLORER_PAGE_SIZE, "pos").filter(F.col("pos") > offset)
+    return AN.foreign_rows(pages, LoadContext(spark, data_dir).clean)

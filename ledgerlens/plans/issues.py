@@ -116,3 +116,8 @@ def findings_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return f.filter((F.col("severity") == FINDING_SEVERITY) & (F.col("check_name") == FINDING_CHECK)).select(
         "tenant_id", "etl_run_id", "finding_id", "column_name", "severity", "message", "metric"
     )
+
+
+def quality_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which findings of every quality report are new, resolved, worse or better than in the report before."""
+    return I.report_changes(Tables(spark, data_dir).findings_log)

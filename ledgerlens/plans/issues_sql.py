@@ -165,3 +165,23 @@ FINDINGS_FILTERED_SQL = f"""WITH {_LATEST}
 SELECT f.tenant_id, f.etl_run_id, f.finding_id, f.column_name, f.severity, f.message, f.metric
 FROM findings_log f JOIN latest l ON l.tenant_id = f.tenant_id AND l.etl_run_id = f.etl_run_id
 WHERE f.severity = 'warn' AND f.check_name = 'parse_failure'"""
+
+QUALITY_REGRESSION_SQL = """
+WITH r AS (
+  SELECT tenant_id, etl_run_id, lag(etl_run_id) OVER (PARTITION BY tenant_id ORDER BY max(created_at), etl_run_id) AS previous_run_id
+  FROM findings_log GROUP BY tenant_id, etl_run_id
+),
+p AS (
+  SELECT tenant_id, etl_run_id, check_name, column_name, max(CASE severity WHEN 'error' THEN 3 WHEN 'warn' THEN 2 ELSE 1 END) AS s, max(metric) AS metric
+  FROM findings_log GROUP BY ALL
+),
+k AS (
+  SELECT r.*, p.check_name, p.column_name FROM r JOIN p ON p.tenant_id = r.tenant_id AND p.etl_run_id IN (r.etl_run_id, r.previous_run_id)
+  WHERE r.previous_run_id IS NOT NULL GROUP BY ALL
+)
+SELECT k.tenant_id, k.etl_run_id, k.previous_run_id, k.check_name, k.column_name,
+  CASE WHEN b.s IS NULL THEN 'new' WHEN a.s IS NULL THEN 'resolved' WHEN a.s > b.s THEN 'worse' WHEN a.s < b.s THEN 'better' ELSE 'same' END AS change,
+  ['info', 'warn', 'error'][a.s] AS severity, ['info', 'warn', 'error'][b.s] AS previous_severity, a.metric, b.metric AS previous_metric
+FROM k
+LEFT JOIN p a ON a.tenant_id = k.tenant_id AND a.etl_run_id = k.etl_run_id AND a.check_name = k.check_name AND a.column_name IS NOT DISTINCT FROM k.column_name
+LEFT JOIN p b ON b.tenant_id = k.tenant_id AND b.etl_run_id = k.previous_run_id AND b.check_name = k.check_name AND b.column_name IS NOT DISTINCT FROM k.column_name"""

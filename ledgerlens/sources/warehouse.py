@@ -78,7 +78,7 @@ class Warehouse:
         for field in (f for r in seen for f in StructType.fromJson(json.loads(r["columns"]))):
             if field.name not in out.names:
                 out.add(field.name, field.dataType)
-            elif out[field.name].dataType != field.dataType:
+            elif out[field.name].dataType.simpleString() != field.dataType.simpleString():  # whether arrays may hold nulls doesn't matter
                 raise ValueError(f"column {field.name!r} of {name!r} was written with different types")
         return out
 
