@@ -25,6 +25,7 @@ from ledgerlens.session import new_run_dir
 FILE_BYTES = 256 << 20
 RANGE_BYTES = 32 << 20
 READ_BYTES = 1 << 20
+MOST_TASKS = 50_000  # beyond that, a task reads several ranges
 MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/1."
 FOUND = "path string, start long, end long, problem string, record_id string, type string, uri string, refers_to string, payload_bytes long, payload_digest string, payload binary"
 
@@ -242,13 +243,17 @@ def read(files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     ranges = files.where("length > 0").select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(RANGE_BYTES).cast("long"))).alias("start"))
-    return ranges.repartition("path", "start").mapInArrow(run, FOUND)
+    # With a number given, Spark doesn't merge the few bytes that name the ranges into one task.
+    return ranges.repartition(max(1, min(MOST_TASKS, ranges.count())), "path", "start").mapInArrow(run, FOUND)
 
 
 def archive_pages(spark, data_dir: str) -> DataFrame:
-    """Writes `pages` as archives and describes every record that is read back."""
-    urn = F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))
+    """Writes `pages` as archives and describes every record that is read back.
+
+    A page without an id keeps none. It is never what others refer to.
+    """
+    urn = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))
     files = write(table(spark, data_dir, "pages"), urn, F.col("url"), F.col("html"), F.col("page_id"))
-    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     found = read(files).where("problem is null")
     return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))

@@ -58,3 +58,17 @@ def test_repeats_are_revisits(spark):
     assert bytes(got[6].payload).decode() == "ß" * 200_000 and got[3].payload_digest == got[1].payload_digest
     assert {r.type for r in warc.read(write(df, 3)).collect()} == {"response"}
     assert warc.read(write(df.limit(0), 0)).count() == 0
+
+
+def test_pages_without_an_id_are_kept(spark, tmp_path):
+    rows = [(None, "http://a/", "alone"), (None, "http://b/", "shared"), (4, "http://c/", "shared"), (None, "http://d/", "twice"), (None, "http://e/", "twice"), (5, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archive_pages(spark, str(tmp_path)).collect()]
+    want = [(None, 5, "response", None), (None, 6, "revisit", 4), (4, 6, "response", None), (None, 5, "response", None), (None, 5, "response", None), (5, 0, "response", None)]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_every_range_has_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_BYTES", 1_000)
+    files = spark.createDataFrame([(f"file://{tmp_path}/x", 40_000)], "path string, length long")
+    assert warc.read(files).rdd.getNumPartitions() == 40
