@@ -31,19 +31,18 @@ def letter_codes() -> np.ndarray:
 def count_grams(text: str | None, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Codes (sorted) and counts of all n-grams within words, word edges included."""
     found: list[tuple[np.ndarray, np.ndarray]] = []
-    text = text or ""
+    text, tail = text or "", np.array([GAP])
     for at in range(0, len(text), PIECE):
-        # Two characters of overlap would count twice: pieces end like words do.
+        # The last two codes go on to the next piece, so that a word may lie in both.
         points = np.frombuffer(text[at : at + PIECE].encode("utf-32-le", "replace"), "<u4")
-        codes = np.r_[GAP, letters[points], GAP].astype(np.int64)
-        keep = np.r_[True, (codes[1:] != GAP) | (codes[:-1] != GAP)]
-        codes = codes[keep]
-        letter = codes != GAP
+        codes = np.r_[tail, letters[points], [GAP] * (at + PIECE >= len(text))].astype(np.int64)
+        codes = codes[np.r_[True, (codes[1:] != GAP) | (codes[:-1] != GAP)]]
         two = codes[:-1] * CODES + codes[1:]
         three = two[:-1] * CODES + codes[2:]
-        edge = GAP * CODES + GAP
-        grams = np.concatenate([codes[letter], two[two != edge], three[letter[1:-1]]])
+        fresh = codes[len(tail) :]
+        grams = np.concatenate([fresh[fresh != GAP], two[len(tail) - 1 :], three[codes[1:-1] != GAP]])
         found.append(np.unique(grams, return_counts=True))
+        tail = codes[-2:]
     if len(found) == 1:
         return found[0]
     if not found:

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from ledgerlens.llm import languages
 
 WORDS = {
@@ -44,3 +46,24 @@ def test_counts_equal_a_plain_count():
 
     got = {name(g): n for g, n in zip(grams.tolist(), counts.tolist())}
     assert {g: n for g, n in got.items() if "\x01" not in g[1:-1]} == dict(want)
+
+
+def test_long_texts_are_counted_like_short_ones(monkeypatch):
+    letters, text = languages.letter_codes(), "Zwölf  Boxkämpfer jagen -- Viktor, quer über den großen... Sylter Deich! 1 a 2 "
+    whole = [x.tolist() for x in languages.count_grams(text, letters)]
+    for piece in (1, 2, 3, 5, 16, len(text)):
+        monkeypatch.setattr(languages, "PIECE", piece)
+        assert [x.tolist() for x in languages.count_grams(text, letters)] == whole
+
+
+def test_the_least_out_of_place_profile_wins():
+    rng, letters = random.Random(9), languages.letter_codes()
+    ranked = lambda text, most: [g for g, _ in sorted(zip(*map(list, languages.count_grams(text, letters))), key=lambda x: (-x[1], x[0]))][:most]
+    profiles = {lang: ranked(" ".join(rng.choices(words, k=200)), languages.PROFILE) for lang, words in WORDS.items()}
+    judge = languages.Judge({lang: np.array(grams) for lang, grams in profiles.items()})
+    for _ in range(60):
+        text = " ".join(rng.choices(sum(WORDS.values(), []), k=rng.randrange(1, 40)))
+        own = ranked(text, languages.OWN)
+        apart = {lang: sum(abs(p.index(g) - i) if g in p else languages.PROFILE for i, g in enumerate(own)) for lang, p in profiles.items()}
+        best = min(sorted(apart), key=apart.get)
+        assert judge.predict(text) == (best, 1 - apart[best] / (languages.PROFILE * len(own)))
