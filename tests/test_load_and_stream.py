@@ -88,3 +88,13 @@ def test_stream_gives_the_same_however_it_is_cut(spark, dims, tmp_path):
     assert [d for d in detail if "DUPLICATE_TRANSACTION_ID" in d[2]] == [(u, "A", ("DUPLICATE_TRANSACTION_ID",)) for u in (1, 2)]
     ids = {t[:2]: t[2] for t in tables["all"]}
     assert ids[2, 3] == "" and ids[3, 2] and ids[3, 3]  # stand-in ids only where a whole upload has none
+
+
+def test_a_batch_takes_files_up_to_a_size(spark, dims, tmp_path):
+    for i in range(6):
+        spark.createDataFrame(_feed_rows(1, [f"T{i}"]), FEED_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landing" / f"f{i}"))
+    ingest, sizes = IncrementalIngest(spark, dims, str(tmp_path / "out")), []
+    process = ingest.process_batch
+    ingest.process_batch = lambda batch, batch_id: (sizes.append(batch.count()), process(batch, batch_id))
+    ingest.drain(feed_stream(spark, str(tmp_path / "landing") + "/*", batch_bytes=1 << 20), str(tmp_path / "checkpoint"))
+    assert sizes == [6] and ingest.wh.read("facts_all").count() == 6
