@@ -30,17 +30,17 @@ class StoredContext(LoadContext):
     """A `LoadContext` whose facts come from storage.
 
     The first job over a data folder types and judges the feed and stores the
-    result in the session's shared folder, by tenant and with each file sorted
-    so that date filters skip row groups. Later jobs read only the columns and
-    tenants they need. Changed input files lead to a new copy.
+    result in the session's shared folder. Each file is sorted by tenant and
+    date, so that filters on them skip most of its pages; rows aren't shuffled
+    for it. Later jobs read only the columns they need. Changed input files
+    lead to a new copy.
     """
 
     @cached_property
     def facts(self) -> DataFrame:
         wh = Warehouse(self.spark, f"{work_dir(self.spark)}/facts-{fingerprint(self.spark, self.data_dir)}-{self.run_ts:%Y%m%d%H%M%S}")
         if not wh.exists("facts"):
-            rows = super().facts.hint("rebalance", "tenant_id")
-            wh.append("facts", rows.sortWithinPartitions("tenant_id", "is_issue", "order_date"), "tenant_id")
+            wh.append("facts", super().facts.sortWithinPartitions("tenant_id", "is_issue", "order_date"))
         return wh.read("facts")
 
     @property
