@@ -10,6 +10,7 @@ from ledgerlens.functions.hashing import row_fingerprint
 from ledgerlens.operators import facts as FX
 from ledgerlens.operators.headers import map_headers, map_headers_alias
 from ledgerlens.operators.rules import flag_column
+from ledgerlens.operators.sizing import checked_broadcast
 from ledgerlens.plans.context import LoadContext
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources.tables import Tables
@@ -46,8 +47,9 @@ def fallback_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stand-in ids for the rows of uploads in which every id is null."""
     ctx = LoadContext(spark, data_dir)
     ids = ctx.feed.groupBy("upload_id").agg((F.count("transaction_id") == 0).alias("all_null"))
+    without = checked_broadcast(ids.filter("all_null").select("upload_id"))  # so that the feed itself isn't shuffled
     return (
-        ctx.feed.join(ids.filter("all_null"), "upload_id", "left_semi")
+        ctx.feed.join(without, "upload_id", "left_semi")
         .select("upload_id", "line_no", row_fingerprint([F.col(c) for c in FEED_COLUMNS]).alias("transaction_id"))
     )
 

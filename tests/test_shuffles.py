@@ -4,6 +4,7 @@ import pytest
 
 from ledgerlens.functions.dictionaries import FEED_COLUMNS
 from ledgerlens.operators.rules import evaluate_rules, learned_city_country
+from ledgerlens.plans.facts import fallback_ids
 from ledgerlens.sources.tables import FEED_SCHEMA
 
 
@@ -33,3 +34,16 @@ def test_rules_shuffle_raw_columns_only(spark, no_small_tables):
     join = next(i for i, line in enumerate(lines) if "ShuffledHashJoin" in line)
     assert not any("_country_key" in line for line in lines[join:])  # computed after the join
     assert sorted((r.line_no, r.f_duplicate_transaction_id) for r in flagged.collect()) == [(0, True), (1, True), (2, True), (3, False)]
+
+
+def test_stand_in_ids_leave_the_feed_in_place(spark, no_small_tables, tmp_path):
+    feed(spark, [(1, "a"), (1, None), (2, None), (2, None)]).write.parquet(str(tmp_path / "txn_feed.parquet"))
+    for name, columns in {
+        "uploads": "upload_id long, received_at timestamp_ntz, initiated_by long, dry_run boolean",
+        "upload_headers": "upload_id long, position int, header string",
+        "tenant_users": "tenant_id long, user_id long, role string",
+    }.items():
+        spark.createDataFrame([], columns).write.parquet(str(tmp_path / f"{name}.parquet"))
+    ids = fallback_ids(spark, str(tmp_path))
+    assert "SortMergeJoin" not in plan(ids)
+    assert [r.upload_id for r in ids.collect()] == [2, 2]
