@@ -1,9 +1,10 @@
 """Wide feed rows are moved between tasks no more than needed."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.dictionaries import FEED_COLUMNS
-from ledgerlens.operators.rules import evaluate_rules, learned_city_country
+from ledgerlens.operators.rules import duplicate_keys, evaluate_rules, id_key, learned_city_country, with_duplicate_flag
 from ledgerlens.plans.facts import fallback_ids
 from ledgerlens.sources.tables import FEED_SCHEMA
 
@@ -36,6 +37,18 @@ def test_rules_shuffle_raw_columns_only(spark, no_small_tables):
     assert sorted((r.line_no, r.f_duplicate_transaction_id) for r in flagged.collect()) == [(0, True), (1, True), (2, True), (3, False)]
 
 
+def test_rows_with_unique_ids_are_not_shuffled(spark, no_small_tables):
+    rows = feed(spark, [(1, "a"), (1, " a"), (2, None), (2, ""), *[(1, f"unique {i}") for i in range(500)]]).repartition(1)
+    keyed = rows.withColumn("_id", id_key())
+    stored = spark.createDataFrame([("unique 7", 1), ("unique 8", 2)], "transaction_id string, tenant_id long")
+    found = with_duplicate_flag(keyed, duplicate_keys(rows, stored), ["tenant_id"])
+    # A row that stays where it is has its neighbours with it in the first partition.
+    got = found.select("line_no", "_dup", F.spark_partition_id().alias("p")).collect()
+    assert sorted(r.line_no for r in got) == list(range(504))
+    assert sorted(r.line_no for r in got if r["_dup"]) == [0, 1, 11]
+    assert sum(r.p == 0 for r in got) >= 490
+
+
 def test_stand_in_ids_leave_the_feed_in_place(spark, no_small_tables, tmp_path):
     feed(spark, [(1, "a"), (1, None), (2, None), (2, None)]).write.parquet(str(tmp_path / "txn_feed.parquet"))
     for name, columns in {
