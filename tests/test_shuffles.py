@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dictionaries import FEED_COLUMNS
 from ledgerlens.operators.rules import duplicate_keys, evaluate_rules, id_key, learned_city_country, with_duplicate_flag
 from ledgerlens.plans.facts import fallback_ids
+from ledgerlens.session import SCAN_BYTES
+from ledgerlens.sources import tables
 from ledgerlens.sources.tables import FEED_SCHEMA
 
 
@@ -60,3 +62,18 @@ def test_stand_in_ids_leave_the_feed_in_place(spark, no_small_tables, tmp_path):
     ids = fallback_ids(spark, str(tmp_path))
     assert "SortMergeJoin" not in plan(ids)
     assert [r.upload_id for r in ids.collect()] == [2, 2]
+
+
+def test_a_task_reads_a_bounded_part_of_the_feed(spark, tmp_path, monkeypatch):
+    feed(spark, [(1, f"id {i}") for i in range(2_000)]).coalesce(1).write.parquet(str(tmp_path / "txn_feed.parquet"))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "128m")
+    tables.read_feed(spark, str(tmp_path))
+    assert int(spark.conf.get(setting)) == SCAN_BYTES
+    spark.conf.set(setting, "1m")
+    monkeypatch.setattr(tables, "SCAN_BYTES", 100)
+    parts = tables.read_feed(spark, str(tmp_path)).rdd.getNumPartitions()
+    assert spark.conf.get(setting) == "1m"
+    spark.conf.set(setting, before)
+    assert parts > spark.sparkContext.defaultParallelism
