@@ -250,23 +250,24 @@ def integrity_ratios(facts: DataFrame, exclude=("upload_id", "line_no")) -> Data
 def profile_columns(feed: DataFrame, columns: Sequence[str] = D.FEED_COLUMNS) -> DataFrame:
     """Profile of raw text columns: missing sentinels, distinct values, numeric range.
 
-    The wide rows are unpivoted to (column, value) first, so the distinct
-    count is one two-phase aggregation keyed by (column, value).
+    The wide rows are unpivoted to (column, value) and counted. Each distinct
+    value is then parsed once and weighs as much as it has rows.
     """
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in columns]))
-    long = feed.select(pairs.alias("_c")).select("_c.column_name", "_c.v")
-    num = parse_decimal(F.col("v"))
+    values = feed.select(pairs.alias("_c")).groupBy("_c.column_name", "_c.v").agg(F.count(F.lit(1)).alias("n"))
     low = F.lower(trim_ws(F.col("v")))
-    long = long.select("column_name", "v", num.alias("num"),
-                       (F.col("v").isNull() | low.isin(*D.PROFILE_MISSING_SENTINELS)).alias("miss"))
-    return long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if("miss").alias("missing"),
-        F.count_distinct("v").alias("distinct_values"),
-        F.count("num").alias("numeric_count"),
+    parsed = values.select("column_name", "v", "n", parse_decimal(F.col("v")).alias("num"),
+                           (F.col("v").isNull() | low.isin(*D.PROFILE_MISSING_SENTINELS)).alias("miss"))
+    rows_if = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+    numeric = rows_if(F.col("num").isNotNull())
+    return parsed.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        rows_if(F.col("miss")).alias("missing"),
+        F.count("v").alias("distinct_values"),
+        numeric.alias("numeric_count"),
         F.min("num").alias("numeric_min"),
         F.max("num").alias("numeric_max"),
-        F.avg("num").alias("numeric_avg"),
+        (F.sum(F.col("num") * F.col("n")) / F.nullif(numeric, F.lit(0))).alias("numeric_avg"),
     )
 
 

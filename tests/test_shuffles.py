@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dictionaries import FEED_COLUMNS
+from ledgerlens.operators.quality import profile_columns
 from ledgerlens.operators.rules import duplicate_keys, evaluate_rules, id_key, learned_city_country, with_duplicate_flag
 from ledgerlens.plans.facts import fallback_ids
 from ledgerlens.session import SCAN_BYTES
@@ -77,3 +78,12 @@ def test_a_task_reads_a_bounded_part_of_the_feed(spark, tmp_path, monkeypatch):
     assert spark.conf.get(setting) == "1m"
     spark.conf.set(setting, before)
     assert parts > spark.sparkContext.defaultParallelism
+
+
+def test_profiles_parse_each_distinct_value_once(spark):
+    rows = spark.createDataFrame([("1",), ("1",), (" 2 ",), (None,), ("NA",)], "quantity string")
+    profile = profile_columns(rows, ["quantity"])
+    assert [tuple(r) for r in profile.collect()] == [("quantity", 5, 2, 3, 3, 1.0, 2.0, 4 / 3)]
+    lines = profile._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    counted = max(i for i, line in enumerate(lines) if "Aggregate" in line)
+    assert not any("RLIKE" in line for line in lines[counted + 1 :])
