@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dictionaries import FEED_COLUMNS
+from ledgerlens.operators.analytics import timeseries
 from ledgerlens.operators.quality import profile_columns
 from ledgerlens.operators.rules import duplicate_keys, evaluate_rules, id_key, learned_city_country, with_duplicate_flag
 from ledgerlens.plans.facts import fallback_ids
@@ -87,3 +88,11 @@ def test_profiles_parse_each_distinct_value_once(spark):
     lines = profile._jdf.queryExecution().optimizedPlan().toString().splitlines()
     counted = max(i for i, line in enumerate(lines) if "Aggregate" in line)
     assert not any("RLIKE" in line for line in lines[counted + 1 :])
+
+
+def test_series_shuffle_a_day_once_for_all_grains(spark, no_small_tables):
+    facts = spark.sql("select 1L tenant_id, timestamp_ntz'2024-03-05 10:00:00' event_ts, u user_id, 2.0D amount from values ('a'), ('a'), ('b'), (null) t(u)")
+    series = timeseries(facts)
+    assert sorted((r.grain, r.revenue, r.orders, r.customers) for r in series.collect()) == [(g, 8.0, 4, 2) for g in ("day", "month", "week")]
+    above = plan(timeseries(facts)).split("Generate explode")[0]
+    assert above.count("Exchange") == 1
