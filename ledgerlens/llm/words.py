@@ -44,7 +44,7 @@ class Chunk:
     docs: pa.Table
     places: np.ndarray
     bucket: np.ndarray
-    lists: list[bytes]
+    number: int
 
     @classmethod
     def of(cls, row: dict) -> Chunk:
@@ -52,11 +52,7 @@ class Chunk:
         low, high = (places.column(c).to_numpy() for c in ("low", "high"))
         docs = unpack(row["docs"])
         n = int(pc.sum(docs["n"]).as_py() or 0)
-        return cls(docs, (high[:n].astype(np.int32) << 16) | low[:n], low[n:], row["lists"])
-
-    def words(self) -> pa.Array:
-        """The distinct words, in the order that places refer to."""
-        return self.in_order([(b, unpack(w)["word"].combine_chunks()) for b, w in enumerate(self.lists)])
+        return cls(docs, (high[:n].astype(np.int32) << 16) | low[:n], low[n:], row["chunk"])
 
     def in_order(self, answers: list[tuple[int, pa.Array]]) -> pa.Array:
         """One value for each distinct word of the chunk, from the answers of the buckets."""

@@ -41,3 +41,27 @@ def test_scores(spark):
 def test_predictive_probabilities_sum_to_one():
     counts = np.random.default_rng(1).integers(0, 3, (30, 29)) ** 8
     assert np.allclose(language_model.sample(counts).sum(axis=1), 1)
+
+
+def test_every_word_has_a_restaurant(spark):
+    """Words far too rare to be frequent predict what follows them, as they do when all counts are in one table."""
+    rng = random.Random(3)
+    pairs = [(f"first{i}", f"second{i}") for i in range(1_500)]
+    # Texts made up for the test: each pair stands in two of them, always in the same order.
+    texts = [" ".join(" ".join(p) for p in rng.sample(pairs, len(pairs))) for _ in range(2)]
+    asked = [" ".join(pairs[7]), " ".join([pairs[7][0], pairs[8][1]])]
+    df = spark.createDataFrame(list(enumerate(texts + asked)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_texts(df, F.col("doc_id") >= 2).collect()}
+    assert got[2] > got[3] + 2
+
+    words = {w: i for i, w in enumerate(["\n", *(w for p in pairs for w in p)])}
+    counts = np.zeros((len(words), len(words) + 1), np.int64)  # the last dish stands for unknown words
+    for text in texts:
+        cut = ["\n", *text.split(), "\n"]
+        for a, b in zip(cut, cut[1:]):
+            counts[words[a], words[b]] += 1
+    discount, parent_discount = (language_model.discount_of((c == 1).sum(), (c == 2).sum()) for c in (counts, counts.sum(axis=0)))
+    chances = np.log10(language_model.sample(counts, discount=discount, parent_discount=parent_discount))
+    for i, text in enumerate(texts + asked):
+        cut = ["\n", *text.split(), "\n"]
+        assert math.isclose(got[i], sum(chances[words[a], words[b]] for a, b in zip(cut, cut[1:])), rel_tol=0.01)
